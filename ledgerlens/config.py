@@ -8,6 +8,7 @@ machine-local folder by itself.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,12 +33,19 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder of ``spark.checkpoint.dir``; an error if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    """The shared folder of ``spark.checkpoint.dir``.
+
+    On a cluster it must be set. A local session (one machine, where a local
+    folder is shared by every task) without one gets a new scratch folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to stage tables")
+    root = tempfile.mkdtemp(prefix="ledgerlens-")
+    spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 

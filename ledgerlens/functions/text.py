@@ -40,5 +40,5 @@ def words(c: Column) -> Column:
 
 def business_name_key(c: Column) -> Column:
     """Business name trimmed of white space and lower-cased; empty gives null."""
-    t = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    t = F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
     return F.when(t != "", t)

@@ -18,9 +18,13 @@ from ledgerlens import config
 from ledgerlens.functions import dates as D
 from ledgerlens.functions import json as J
 from ledgerlens.functions import text as T
+from ledgerlens.operators import app_events as A
 from ledgerlens.operators import extract as X
 from ledgerlens.operators import features as FT
+from ledgerlens.operators import ledger as L
 from ledgerlens.operators import nested as N
+from ledgerlens.operators import quality as Q
+from ledgerlens.operators import sketches as S
 from ledgerlens.operators import versions as V
 from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import read_table
@@ -207,3 +211,253 @@ def normalize_device_attributes(spark: SparkSession, data_dir: str, fn=None) ->
     for name, (src, default_fn) in normal.items():
         cols[name] = (fn(name, F.col(src)) if fn else default_fn(F.col(src))).alias(name)
     return events.select("event_id", "event_time", "user_id", *cols.values())
+
+
+# ---------------------------------------------------------------- versions and quality
+
+
+def _current_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version of each transaction document, decoded."""
+    (tx,) = _tables(spark, data_dir, "transactions")
+    return X.ledger_entries(V.current_versions(tx, versions_col=None))
+
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    (tx,) = _tables(spark, data_dir, "transactions")
+    return X.ledger_entries(tx)
+
+
+def validation_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Failing row counts per rule of the users and transactions exports."""
+    users, tx = _tables(spark, data_dir, "users", "transactions")
+    return Q.validation_report(users, tx, as_of)
+
+
+def quarantine_bad_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split transactions into a clean typed table and a quarantine with
+    reasons; returns the quarantine as written."""
+    (tx,) = _tables(spark, data_dir, "transactions")
+    clean, bad = Q.split_transactions(tx)
+    base = output or config.fresh_work_path(spark, "quarantine_bad_transactions")
+    sinks.parquet_sink(clean, f"{base}/clean")
+    return sinks.write_and_read(spark, bad, f"{base}/quarantine")
+
+
+def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated rows and multi-version documents of users and transactions."""
+    users, tx = _tables(spark, data_dir, "users", "transactions")
+    parts = [V.duplicate_summary(df).select(F.lit(name).alias("table_name"), "rows", "distinct_rows",
+                                            "repeated_rows", "multi_version_ids", "max_versions")
+             for name, df in (("users", users), ("transactions", tx))]
+    return parts[0].unionByName(parts[1])
+
+
+def dedupe_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Current version of each transaction document, written as a table."""
+    (tx,) = _tables(spark, data_dir, "transactions")
+    out = V.current_versions(tx).select("doc_id", "timestamp", "data", "exported_at", "versions")
+    return sinks.write_and_read(spark, out, output or config.fresh_work_path(spark, "dedupe_transactions"))
+
+
+def latest_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current profile of each user, typed by the user spec."""
+    (users,) = _tables(spark, data_dir, "users")
+    latest = X.extract_users(V.current_versions(users))
+    return latest.select("doc_id", "id", "user_last_activity", "user_signup_date", "rating", "exported_at",
+                         "versions")
+
+
+def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct profile version with the period it was current."""
+    (users,) = _tables(spark, data_dir, "users")
+    hist = X.extract_users(V.version_history(users))
+    return hist.select("doc_id", F.col("version_no").cast("int"), "valid_from", "valid_to", "id",
+                       "user_last_activity", "user_signup_date", "rating")
+
+
+def business_name_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business names shared by several accounts, case and outer spaces ignored."""
+    (users,) = _tables(spark, data_dir, "users")
+    latest = V.current_versions(users, versions_col=None)
+    named = latest.select("doc_id", T.business_name_key(J.json_path(F.col("data"), "business_name")).alias("name"))
+    return named.where(F.col("name").isNotNull()).groupBy("name").agg(
+        F.count(F.lit(1)).alias("accounts"), F.min("doc_id").alias("first_account")) \
+        .where(F.col("accounts") >= 2)
+
+
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per current rating value."""
+    (users,) = _tables(spark, data_dir, "users")
+    latest = X.extract_users(V.current_versions(users, versions_col=None))
+    return latest.groupBy("rating").agg(F.count(F.lit(1)).alias("users"))
+
+
+# ---------------------------------------------------------------- ledger analyses
+
+
+def monthly_ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and month: credit, debit and total amounts and counts."""
+    return L.monthly_ledger_summary(_ledger(spark, data_dir))
+
+
+def daily_transaction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows, amounts and users by kind of entry, current versions only."""
+    return L.daily_transaction_volume(_current_ledger(spark, data_dir))
+
+
+def customer_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net balance of every shopkeeper's customer over current entries."""
+    return L.customer_balances(_current_ledger(spark, data_dir))
+
+
+def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running balance of each account after every entry."""
+    return L.running_balance(_current_ledger(spark, data_dir)).drop("customer_net_balance_after_transaction")
+
+
+def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries whose stated balance disagrees with the recomputed balance."""
+    return L.balance_reconciliation(L.running_balance(_current_ledger(spark, data_dir)))
+
+
+def top_users_by_volume(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """Top-k shopkeepers by total amount over current entries."""
+    return L.top_users_by_volume(_current_ledger(spark, data_dir), k)
+
+
+def transaction_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mix of transaction types as written."""
+    return L.transaction_type_mix(_ledger(spark, data_dir))
+
+
+def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions of user ids missing from the users export."""
+    (users,) = _tables(spark, data_dir, "users")
+    known = X.extract_users(users).where(F.col("id").isNotNull())
+    return L.orphan_transactions(_ledger(spark, data_dir), known)
+
+
+def inactive_users(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = 60) -> DataFrame:
+    """Users with a profile and no entry in the last ``days`` days."""
+    (users,) = _tables(spark, data_dir, "users")
+    known = X.extract_users(users).where(F.col("id").isNotNull())
+    return L.inactive_users(known, _ledger(spark, data_dir), as_of, days)
+
+
+def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention of signup cohorts."""
+    (users,) = _tables(spark, data_dir, "users")
+    return L.signup_cohort_retention(X.extract_users(users), _ledger(spark, data_dir))
+
+
+def transaction_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and longest gaps between a user's consecutive entries."""
+    return L.transaction_gap_stats(_current_ledger(spark, data_dir))
+
+
+def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export day, rows exported more than two days after creation."""
+    return L.late_arrivals_report(_ledger(spark, data_dir))
+
+
+def timestamp_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose timestamp text and creation second name different days."""
+    return L.timestamp_disagreement(_ledger(spark, data_dir))
+
+
+def dormant_reactivation(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Users returning after ``days`` or more idle days."""
+    return L.dormant_reactivation(_ledger(spark, data_dir), days)
+
+
+def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries with an amount extreme for their shopkeeper."""
+    return L.amount_outliers(_current_ledger(spark, data_dir))
+
+
+def payment_method_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals by month, kind and payment method with subtotals."""
+    return L.payment_method_rollup(_ledger(spark, data_dir))
+
+
+def receivables_aging(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Open customer balances by age bucket."""
+    return L.receivables_aging(L.customer_balances(_current_ledger(spark, data_dir)), as_of)
+
+
+def note_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word frequencies of the notes of current entries."""
+    (tx,) = _tables(spark, data_dir, "transactions")
+    return L.note_word_counts(V.current_versions(tx, versions_col=None))
+
+
+def city_transaction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger volume by the city of each user's first app event."""
+    (events,) = _tables(spark, data_dir, "analytics")
+    city = FT.first_attributes(events).select("user_id", "city")
+    return L.city_transaction_volume(_ledger(spark, data_dir), city)
+
+
+# ---------------------------------------------------------------- app events
+
+
+def app_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last sight, events and users of each app release."""
+    return A.app_version_adoption(*_tables(spark, data_dir, "analytics"))
+
+
+def device_language_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per device language of their first recorded attributes."""
+    return A.device_language_distribution(*_tables(spark, data_dir, "analytics"))
+
+
+def hourly_activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and users by weekday and hour."""
+    return A.hourly_activity_heatmap(*_tables(spark, data_dir, "analytics"))
+
+
+def app_event_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Onboarding funnel: first_open, add_transaction, send_reminder."""
+    return A.app_event_funnel(*_tables(spark, data_dir, "analytics"))
+
+
+def app_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = 30.0) -> DataFrame:
+    """Sessions of each user's app events."""
+    (events,) = _tables(spark, data_dir, "analytics")
+    return A.app_sessions(events, gap_minutes)
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day rolling active users per day."""
+    return A.rolling_active_users(*_tables(spark, data_dir, "analytics"))
+
+
+def approx_distinct_users_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active users per month."""
+    return A.approx_distinct_users_per_month(*_tables(spark, data_dir, "analytics"))
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def median_monthly_amount_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate per-user median of monthly amount sums."""
+    return S.median_monthly_amount_approx(_ledger(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate amount quantiles per kind of entry."""
+    return S.approx_amount_quantiles(_ledger(spark, data_dir))
+
+
+def sample_transactions_by_type(spark: SparkSession, data_dir: str, fraction: float = 0.01,
+                                seed: int = 42) -> DataFrame:
+    """Stratified sample of ledger rows, the same fraction of each kind."""
+    (tx,) = _tables(spark, data_dir, "transactions")
+    decoded = X.ledger_entries(tx, keep_doc=True)
+    return S.sample_by_kind(decoded, fraction, seed).select("doc_id", "timestamp", "data", "exported_at", "kind")
+
+
+def heavy_hitter_customers(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """Top customers by number of ledger entries."""
+    return S.heavy_hitters(_ledger(spark, data_dir), "customer_id", k)
