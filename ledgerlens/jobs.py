@@ -10,6 +10,7 @@ subfolder unless a run id is given.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,11 @@ from ledgerlens.operators import nested as N
 from ledgerlens.operators import quality as Q
 from ledgerlens.operators import sketches as S
 from ledgerlens.operators import versions as V
+from ledgerlens.plans import backfill as B
+from ledgerlens.plans import pipeline as P
+from ledgerlens.sources import csv_drops as C
 from ledgerlens.sources import sinks
+from ledgerlens.sources.jdbc import jdbc_append, jdbc_options, jdbc_read
 from ledgerlens.sources.tables import read_table
 
 AS_OF = D.DEFAULT_AS_OF
@@ -461,3 +466,154 @@ def sample_transactions_by_type(spark: SparkSession, data_dir: str, fraction: fl
 def heavy_hitter_customers(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Top customers by number of ledger entries."""
     return S.heavy_hitters(_ledger(spark, data_dir), "customer_id", k)
+
+
+# ---------------------------------------------------------------- pipeline
+
+
+def _run_key(data_dir: str, *parts: object) -> str:
+    digest = hashlib.sha1("|".join([data_dir, *map(str, parts)]).encode()).hexdigest()[:10]
+    return digest
+
+
+def extract_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """Stage the three typed tables as Parquet, register them as views and
+    report rows in, rows staged and bad documents per table."""
+    stage_dir = stage_dir or config.fresh_work_path(spark, "extract_tables")
+    paths = P.extract(spark, data_dir, stage_dir)
+    return P.extract_summary(spark, data_dir, paths)
+
+
+def etl_run(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=RUN_TS, url: str | None = None,
+            table: str | None = None, user: str | None = None, password: str | None = None,
+            driver: str | None = None) -> DataFrame:
+    """Extract, build the features and append them to a relational table;
+    returns the rows this run appended. Without ``url`` the sink is an
+    in-process database, and without ``table`` a new table is created."""
+    table = table or P.new_table_name("user_features")
+    options = (jdbc_options(url, table, user=user, password=password, driver=driver) if url
+               else P.embedded_options(table, user=user, password=password))
+    return P.etl_run(spark, data_dir, config.fresh_work_path(spark, "etl_run"), options, as_of=as_of,
+                     run_ts=run_ts)
+
+
+def load_features_jdbc(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=RUN_TS, url: str | None = None,
+                       table: str | None = None, user: str | None = None, password: str | None = None,
+                       driver: str | None = None) -> DataFrame:
+    """Append the staged feature table to a relational table and read it back."""
+    work = config.fresh_work_path(spark, "load_features_jdbc")
+    staged = sinks.write_and_read(spark, user_features_frame(spark, data_dir, as_of, run_ts), f"{work}/features")
+    table = table or P.new_table_name("user_features")
+    options = (jdbc_options(url, table, user=user, password=password, driver=driver) if url
+               else P.embedded_options(table, user=user, password=password))
+    jdbc_append(staged, options)
+    return jdbc_read(spark, options)
+
+
+def resume_after_stop(spark: SparkSession, data_dir: str, run_id: str | None = None, as_of=AS_OF,
+                      run_ts=RUN_TS, stop_after: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """The whole job keyed by ``run_id``: finished stages are reused after a
+    stop, and the sink holds each user once per run id."""
+    run_id = run_id or f"run-{D.as_date(as_of).isoformat()}-{_run_key(data_dir, as_of, run_ts)}"
+    base = work_dir or config.work_path(spark, "resume_after_stop")
+    run_dir = f"{base}/runs/{run_id}"
+    return P.resumable_run(spark, data_dir, run_dir, f"{base}/sink", run_id, as_of=as_of, run_ts=run_ts,
+                           stop_after=stop_after)
+
+
+# ---------------------------------------------------------------- backfill and maintenance
+
+
+def partitioned_transactions_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Typed transactions written partitioned by creation month; returns the
+    partitions read back with row counts."""
+    (tx,) = _tables(spark, data_dir, "transactions")
+    typed = B.partitioned_by_month(X.extract_transactions(tx))
+    path = output or config.fresh_work_path(spark, "partitioned_transactions")
+    return B.write_partitioned(spark, typed, path, "month")
+
+
+def feature_table_upsert(spark: SparkSession, data_dir: str, old_as_of="2022-01-01", new_as_of=AS_OF,
+                         run_ts=RUN_TS, target: str | None = None) -> DataFrame:
+    """Merge a new feature run into the existing feature table by user."""
+    tx, users, analytics = _tables(spark, data_dir, "transactions", "users", "analytics")
+    target = target or config.fresh_work_path(spark, "feature_table")
+    existing = sinks.write_and_read(spark, features_as_of(tx, users, analytics, old_as_of, run_ts), f"{target}/v1")
+    new_run = features_as_of(tx, users, analytics, new_as_of, run_ts)
+    merged = B.upsert_features(existing, new_run)
+    return sinks.write_and_read(spark, merged, f"{target}/v2")
+
+
+def monthly_feature_snapshots(spark: SparkSession, data_dir: str, first="2020-07-01", last="2022-04-01",
+                              run_ts=RUN_TS, output: str | None = None) -> DataFrame:
+    """The feature table as of the first day of every month, written
+    partitioned by snapshot_date."""
+    tx, users, analytics = _tables(spark, data_dir, "transactions", "users", "analytics")
+    snaps = B.feature_snapshots(X.extract_transactions(tx), X.extract_users(users), analytics, first, last, run_ts)
+    path = output or config.fresh_work_path(spark, "monthly_feature_snapshots")
+    snaps.write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
+    back = spark.read.parquet(path)
+    return back.select(F.col("snapshot_date").cast("date"), *FT.FEATURE_COLUMNS)
+
+
+# ---------------------------------------------------------------- received CSV files
+
+TX_COLUMNS = ["doc_id", "timestamp", "data"]
+USER_COLUMNS = ["doc_id", "data"]
+EVENT_COLUMNS = ["event_id", "event_time", "user_id", "event_name", "device_language", "city_geoIp",
+                 "app_version", "device_model"]
+
+
+def _ingest(spark: SparkSession, data_dir: str, source: str, columns: list[str], output: str | None):
+    (drops,) = _tables(spark, data_dir, "csv_drops")
+    parsed = C.parse_drops(drops, source)
+    base = output or config.fresh_work_path(spark, f"csv_ingest_{source}")
+    sinks.parquet_sink(C.quarantine(parsed), f"{base}/quarantine")
+    return C.records(parsed, columns), base
+
+
+def csv_ingest_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Records of the received transaction CSV files; malformed ones quarantined."""
+    recs, base = _ingest(spark, data_dir, "transactions", TX_COLUMNS, output)
+    return sinks.write_and_read(spark, recs, f"{base}/records")
+
+
+def csv_ingest_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Records of the received users CSV files; malformed ones quarantined."""
+    recs, base = _ingest(spark, data_dir, "users", USER_COLUMNS, output)
+    return sinks.write_and_read(spark, recs, f"{base}/records")
+
+
+def csv_ingest_analytics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Typed event rows of the received analytics CSV files."""
+    recs, base = _ingest(spark, data_dir, "analytics", EVENT_COLUMNS, output)
+    typed = recs.withColumns({
+        "event_id": F.col("event_id").try_cast("bigint"),
+        "event_time": C.parse_utc_timestamp(F.col("event_time")),
+    })
+    return sinks.write_and_read(spark, typed, f"{base}/records")
+
+
+def csv_drop_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per received file: records, malformed records, byte order mark, CRLF."""
+    return C.manifest(*_tables(spark, data_dir, "csv_drops"))
+
+
+def merge_transaction_drops(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Upsert received transaction records into the transactions table,
+    keeping the newest version of each document."""
+    tx, drops = _tables(spark, data_dir, "transactions", "csv_drops")
+    parsed = C.parse_drops(drops, "transactions")
+    base = output or config.fresh_work_path(spark, "merge_transaction_drops")
+    sinks.parquet_sink(C.quarantine(parsed), f"{base}/quarantine")
+    received = C.records(parsed, TX_COLUMNS).where(F.col("doc_id").isNotNull()) \
+        .join(drops.select("drop_id", "received_at"), "drop_id")
+    from_drops = received.select("doc_id", "timestamp", "data", F.col("received_at").alias("version_at"),
+                                 F.lit("drop").alias("origin"), F.lit(1).alias("rank"), "drop_id", "record_no")
+    from_table = tx.select("doc_id", "timestamp", "data", F.col("exported_at").alias("version_at"),
+                           F.lit("table").alias("origin"), F.lit(0).alias("rank"),
+                           F.lit(None).cast("bigint").alias("drop_id"), F.lit(None).cast("int").alias("record_no"))
+    merged = V.newest_by(from_table.unionByName(from_drops), "doc_id",
+                         ["version_at", "rank", "drop_id", "record_no", "data", "timestamp", "origin"])
+    out = merged.select("doc_id", "timestamp", "data", "version_at", "origin")
+    return sinks.write_and_read(spark, out, f"{base}/merged")

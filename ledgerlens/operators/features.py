@@ -23,6 +23,7 @@ stamps for users without a profile).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,14 +88,20 @@ def lower_median(c: str) -> Column:
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{c}`)")
 
 
-def monthly_ledger(ledger: DataFrame, calendar: bool = True, keep_null_user: bool = False) -> DataFrame:
-    """Per user and month bucket: credit, debit and total sums and counts and
-    the count of non-null amounts. The month is the calendar month (or month
-    of year) of the leading date of the ``timestamp`` text, else null."""
+def monthly_ledger(ledger: DataFrame, calendar: bool = True, keep_null_user: bool = False,
+                   keys: Sequence[str] = ()) -> DataFrame:
+    """Per user and month bucket (and any extra ``keys``): credit, debit and
+    total sums and counts and the count of non-null amounts. The month is the
+    calendar month (or month of year) of the leading date of the ``timestamp``
+    text, else null. Every output column is mergeable by ``sum``."""
     rows = ledger if keep_null_user else ledger.where(F.col("user_id").isNotNull())
-    rows = rows.select("user_id", "transaction_type", "amount",
+    rows = rows.select(*keys, "user_id", "transaction_type", "amount",
                        D.month_bucket(F.col("timestamp"), calendar).alias("month"))
-    return rows.groupBy("user_id", "month").agg(
+    return rows.groupBy(*keys, "user_id", "month").agg(*_monthly_aggs())
+
+
+def _monthly_aggs() -> list[Column]:
+    return [
         credit_amount().alias("credit_amount"),
         credit_count().alias("credit_rows"),
         debit_amount().alias("debit_amount"),
@@ -102,18 +109,23 @@ def monthly_ledger(ledger: DataFrame, calendar: bool = True, keep_null_user: boo
         total_amount().alias("total_amount"),
         total_count().alias("total_rows"),
         F.count("amount").alias("amount_rows"),
-    )
+    ]
 
 
-def transaction_features(ledger: DataFrame, compat: bool = False) -> DataFrame:
-    """Transaction columns of the feature table, one row per user.
+MONTHLY_MEASURES = ["credit_amount", "credit_rows", "debit_amount", "debit_rows", "total_amount",
+                    "total_rows", "amount_rows"]
 
-    ``ledger`` holds user_id, transaction_type, amount (decimal or double) and
-    the ``timestamp`` text.
-    """
-    monthly = monthly_ledger(ledger, calendar=not compat, keep_null_user=compat)
+
+def merge_monthly(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Combine monthly partials of the same (keys, user, month) by summing."""
+    return partials.groupBy(*keys, "user_id", "month").agg(
+        *[F.sum(c).alias(c) for c in MONTHLY_MEASURES])
+
+
+def summarize_months(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per (keys, user): totals, the two lower medians and active months."""
     monthly = monthly.withColumn("month_total", F.col("total_amount").cast("double"))
-    per_user = monthly.groupBy("user_id").agg(
+    return monthly.groupBy(*keys, "user_id").agg(
         F.sum("credit_amount").cast("double").alias("amount_of_credits"),
         F.sum("credit_rows").alias("credit_rows"),
         F.sum("debit_amount").cast("double").alias("amount_of_debits"),
@@ -124,9 +136,13 @@ def transaction_features(ledger: DataFrame, compat: bool = False) -> DataFrame:
         lower_median("amount_rows").cast("bigint").alias("calculated_fields_median_trans_per_month"),
         F.count("month").alias("calculated_fields_months_transacting"),
     )
+
+
+def finish_transaction_columns(per_user: DataFrame, compat: bool = False, keys: Sequence[str] = ()) -> DataFrame:
+    """Final transaction columns from :func:`summarize_months`."""
     if not compat:
         return per_user.select(
-            "user_id", "amount_of_credits", F.col("credit_rows").cast("bigint").alias("no_of_credits"),
+            *keys, "user_id", "amount_of_credits", F.col("credit_rows").cast("bigint").alias("no_of_credits"),
             "amount_of_debits", F.col("debit_rows").cast("bigint").alias("no_of_debits"),
             "amount_of_total_transactions", F.col("no_of_transactions").cast("bigint"),
             "calculated_fields_median_gmv_per_month", "calculated_fields_median_trans_per_month",
@@ -144,7 +160,7 @@ def transaction_features(ledger: DataFrame, compat: bool = False) -> DataFrame:
         return F.when(~null_user, c)
 
     return kept.select(
-        "user_id", "amount_of_credits",
+        *keys, "user_id", "amount_of_credits",
         unless_null_user(null_if_zero("debit_rows")).alias("no_of_credits"),
         unless_null_user(F.col("amount_of_debits")).alias("amount_of_debits"),
         unless_null_user(null_if_zero("debit_rows")).alias("no_of_debits"),
@@ -156,55 +172,103 @@ def transaction_features(ledger: DataFrame, compat: bool = False) -> DataFrame:
     )
 
 
-def profile_features(users: DataFrame) -> DataFrame:
-    """Per user id of the typed users table: mean of non-null ratings, latest
+def transaction_features(ledger: DataFrame, compat: bool = False) -> DataFrame:
+    """Transaction columns of the feature table, one row per user.
+
+    ``ledger`` holds user_id, transaction_type, amount (decimal or double) and
+    the ``timestamp`` text.
+    """
+    monthly = monthly_ledger(ledger, calendar=not compat, keep_null_user=compat)
+    return finish_transaction_columns(summarize_months(monthly), compat)
+
+
+def profile_partials(users: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Mergeable per-user profile partials: rating sum and count, latest
     activity second and earliest signup second."""
     return (
         users.where(F.col("id").isNotNull())
-        .groupBy(F.col("id").alias("user_id"))
+        .groupBy(*keys, F.col("id").alias("user_id"))
         .agg(
-            F.avg("rating").alias("rating"),
+            F.sum("rating").alias("rating_sum"),
+            F.count("rating").alias("rating_n"),
             F.max("user_last_activity").alias("last_activity_seconds"),
             F.min("user_signup_date").alias("signup_seconds"),
-            F.lit(True).alias("has_profile"),
         )
     )
 
 
-def first_attributes(analytics: DataFrame, order_col: str = "event_id") -> DataFrame:
-    """Per user: language, city, app version and phone model of its analytics
-    row with the least ``order_col``, nulls kept."""
+def merge_profiles(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return partials.groupBy(*keys, "user_id").agg(
+        F.sum("rating_sum").alias("rating_sum"), F.sum("rating_n").alias("rating_n"),
+        F.max("last_activity_seconds").alias("last_activity_seconds"),
+        F.min("signup_seconds").alias("signup_seconds"))
+
+
+def finish_profiles(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return partials.select(
+        *keys, "user_id",
+        F.when(F.col("rating_n") > 0, F.col("rating_sum") / F.col("rating_n")).alias("rating"),
+        "last_activity_seconds", "signup_seconds", F.lit(True).alias("has_profile"))
+
+
+def profile_features(users: DataFrame) -> DataFrame:
+    """Per user id of the typed users table: mean of non-null ratings, latest
+    activity second and earliest signup second."""
+    return finish_profiles(profile_partials(users))
+
+
+ATTRIBUTES = ("language", "city", "app_version", "phone_model")
+
+
+def attribute_partials(analytics: DataFrame, keys: Sequence[str] = (), order_col: str = "event_id") -> DataFrame:
+    """Per user (and keys): the device attributes and order value of its row
+    with the least ``order_col``; mergeable by :func:`merge_attributes`."""
     attrs = F.struct(
+        F.col(order_col).alias("o"),
         F.col("device_language").alias("language"), F.col("city_geoIp").alias("city"),
         F.col("app_version").alias("app_version"), F.col("device_model").alias("phone_model"),
     )
-    first = (
+    return (
         analytics.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
+        .groupBy(*keys, "user_id")
         .agg(F.min_by(attrs, F.col(order_col)).alias("attrs"))
     )
-    return first.select("user_id", *[F.col("attrs").getField(c).alias(c)
-                                     for c in ("language", "city", "app_version", "phone_model")])
+
+
+def merge_attributes(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return partials.groupBy(*keys, "user_id").agg(F.min_by("attrs", F.col("attrs.o")).alias("attrs"))
+
+
+def finish_attributes(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return partials.select(*keys, "user_id", *[F.col("attrs").getField(c).alias(c) for c in ATTRIBUTES])
+
+
+def first_attributes(analytics: DataFrame, order_col: str = "event_id") -> DataFrame:
+    """Per user: language, city, app version and phone model of its analytics
+    row with the least ``order_col``, nulls kept."""
+    return finish_attributes(attribute_partials(analytics, order_col=order_col))
 
 
 def assemble(tx: DataFrame, profiles: DataFrame, attributes: DataFrame,
-             as_of: dt.date | str | None = None, run_ts: dt.datetime | str | None = None,
-             compat: bool = False) -> DataFrame:
+             as_of: dt.date | str | Column | None = None, run_ts: dt.datetime | str | None = None,
+             compat: bool = False, keys: Sequence[str] = ()) -> DataFrame:
     """Join the three per-user frames, anchored on the transaction users, and
-    derive the day counts and run stamp."""
-    joined = tx.join(profiles, "user_id", "left").join(attributes, "user_id", "left")
-    as_of_date = F.lit(D.as_date(as_of))
+    derive the day counts and run stamp. ``as_of`` may be a column (one date
+    per key), as for snapshots."""
+    on = [*keys, "user_id"]
+    joined = tx.join(profiles, on, "left").join(attributes, on, "left")
+    as_of_date = as_of if isinstance(as_of, Column) else F.lit(D.as_date(as_of))
     stamp = D.run_stamp(run_ts)
     if compat:
         stamp = F.when(F.col("has_profile"), stamp)
     return joined.select(
-        "user_id", "amount_of_credits", "no_of_credits", "amount_of_debits", "no_of_debits",
+        *keys, "user_id", "amount_of_credits", "no_of_credits", "amount_of_debits", "no_of_debits",
         "amount_of_total_transactions", "no_of_transactions", "rating",
         D.epoch_to_timestamp(F.col("last_activity_seconds")).alias("user_last_activity"),
         F.datediff(as_of_date, D.epoch_to_date(F.col("last_activity_seconds"))).alias("days_since_last_activity"),
         stamp.alias("created_at"),
         F.datediff(as_of_date, D.epoch_to_date(F.col("signup_seconds"))).alias("days_since_signup"),
-        "language", "city", "app_version", "phone_model",
+        *ATTRIBUTES,
         "calculated_fields_median_gmv_per_month", "calculated_fields_median_trans_per_month",
         "calculated_fields_months_transacting",
     )

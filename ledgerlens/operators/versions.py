@@ -73,3 +73,11 @@ def duplicate_summary(df: DataFrame, key: str = "doc_id") -> DataFrame:
         F.count_if(F.col("n_rows") >= 2).alias("multi_version_ids"),
         F.max("n_rows").cast("bigint").alias("max_versions"),
     ).withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
+
+
+def newest_by(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest by the ``order`` columns (nulls lowest).
+    Uses a partial ``max`` over a struct, so repeated keys collapse map-side."""
+    best = df.groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in order])).alias("__w__"))
+    others = [c for c in df.columns if c != key]
+    return best.select(key, *[F.col("__w__").getField(c).alias(c) for c in others if c in order])
