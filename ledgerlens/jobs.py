@@ -22,7 +22,9 @@ from ledgerlens.functions import text as T
 from ledgerlens.operators import app_events as A
 from ledgerlens.operators import extract as X
 from ledgerlens.operators import features as FT
+from ledgerlens.operators import graph as G
 from ledgerlens.operators import ledger as L
+from ledgerlens.operators import ml as ML
 from ledgerlens.operators import nested as N
 from ledgerlens.operators import quality as Q
 from ledgerlens.operators import sketches as S
@@ -617,3 +619,45 @@ def merge_transaction_drops(spark: SparkSession, data_dir: str, output: str | No
                          ["version_at", "rank", "drop_id", "record_no", "data", "timestamp", "origin"])
     out = merged.select("doc_id", "timestamp", "data", "version_at", "origin")
     return sinks.write_and_read(spark, out, f"{base}/merged")
+
+
+# ---------------------------------------------------------------- graph and models
+
+
+def shared_contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts linked by a shared phone number or device token, grouped."""
+    (users,) = _tables(spark, data_dir, "users")
+    staged = X.decode_documents(users, [J.field("id", "id"), J.field("mobile", "business_card.mobile_no"),
+                                        J.field("token", "fcm_token")])
+    ids = staged.where(F.col("id").isNotNull())
+    links = ids.select(F.col("id").alias("node"), F.concat(F.lit("m:"), F.col("mobile")).alias("link")) \
+        .where(F.col("mobile").isNotNull() & (F.col("mobile") != "")) \
+        .unionByName(ids.select(F.col("id").alias("node"), F.concat(F.lit("t:"), F.col("token")).alias("link"))
+                     .where(F.col("token").isNotNull() & (F.col("token") != "")))
+    comps = G.connected_components(links)
+    return G.groups_of_at_least(comps.withColumnRenamed("node", "user_id"), "user_id", 2)
+
+
+def user_segments_kmeans(spark: SparkSession, data_dir: str, k: int = 6, seed: int = 42,
+                         model_path: str | None = None) -> DataFrame:
+    """Behaviour segments of transacting users from standardized features."""
+    features = sinks.write_and_read(spark, user_features_frame(spark, data_dir),
+                                    config.fresh_work_path(spark, "segment_features"))
+    segments, model = ML.segment_users(features, k, seed)
+    model.write().overwrite().save(model_path or config.fresh_work_path(spark, "segment_model"))
+    return segments
+
+
+def churn_prediction(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon_days: int = 60, seed: int = 42,
+                     model_path: str | None = None) -> DataFrame:
+    """Train on past behaviour to predict which users stop recording entries;
+    saves the model and a report with the test ROC AUC next to it."""
+    (tx,) = _tables(spark, data_dir, "transactions")
+    examples = sinks.write_and_read(spark, ML.churn_examples(X.ledger_entries(tx), as_of, horizon_days),
+                                    config.fresh_work_path(spark, "churn_examples"))
+    scores, model, auc = ML.train_churn(examples, seed)
+    path = model_path or config.fresh_work_path(spark, "churn_model")
+    model.write().overwrite().save(path)
+    spark.createDataFrame([(float(auc) if auc is not None else None,)], "test_roc_auc DOUBLE") \
+        .write.mode("overwrite").json(f"{path}/report")
+    return scores
