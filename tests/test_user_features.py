@@ -1,0 +1,13 @@
+from pathlib import Path
+
+from ledgerlens import jobs
+from ledgerlens.operators import features
+from tests.compare import assert_same, duck
+
+SQL = (Path(features.__file__).parent / "user_features.sql").read_text()
+
+
+def test_user_features_matches_join_chain(spark, sf001):
+    df = jobs.user_features_frame(spark, sf001)
+    assert df.columns == features.FEATURE_COLUMNS
+    assert_same(df, duck(sf001), SQL)
