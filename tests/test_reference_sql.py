@@ -25,6 +25,26 @@ CASES = {
     "transaction_gap_stats": (jobs.transaction_gap_stats, None),
     "amount_outliers": (jobs.amount_outliers, None),
     "receivables_aging": (jobs.receivables_aging, None),
+    "user_features_compat": (lambda s, d: jobs.user_features_frame(s, d, compat=True), None),
+    "extract_users": (lambda s, d: jobs.extract_users(s, d, write=False), None),
+    "extract_transactions": (lambda s, d: jobs.extract_transactions(s, d, write=False), None),
+    "dedupe_transactions": (jobs.dedupe_transactions, None),
+    "duplicate_rows_report": (jobs.duplicate_rows_report, None),
+    "latest_user_profiles": (jobs.latest_user_profiles, None),
+    "rating_distribution": (jobs.rating_distribution, None),
+    "user_profile_history": (jobs.user_profile_history, None),
+    "business_name_duplicates": (jobs.business_name_duplicates, None),
+    "validation_report": (jobs.validation_report, None),
+    "quarantine_bad_transactions": (jobs.quarantine_bad_transactions, None),
+    "signup_cohort_retention": (jobs.signup_cohort_retention, None),
+    "city_transaction_volume": (jobs.city_transaction_volume, None),
+    "note_word_counts": (jobs.note_word_counts, None),
+    "app_version_adoption": (jobs.app_version_adoption, None),
+    "device_language_distribution": (jobs.device_language_distribution, None),
+    "hourly_activity_heatmap": (jobs.hourly_activity_heatmap, None),
+    "app_event_funnel": (jobs.app_event_funnel, None),
+    "app_sessions": (jobs.app_sessions, None),
+    "rolling_active_users": (jobs.rolling_active_users, None),
 }
 
 
