@@ -18,6 +18,17 @@ from ledgerlens.functions import json as J
 LEDGER_SPEC: tuple[J.Field, ...] = J.TRANSACTION_SPEC + (J.field("customer_id", "customer_id"),)
 
 
+def parse_once(df: DataFrame, parse, name: str) -> DataFrame:
+    """Add the parsed document as a column that is computed exactly once.
+
+    The parse is produced by a one-element ``explode``: the optimizer pushes
+    filters on decoded fields through plain projections by substituting the
+    parse expression into the filter, which would parse every document again;
+    it does not push them below a generator.
+    """
+    return df.select("*", F.explode(F.array(parse)).alias(name))
+
+
 def decode_documents(df: DataFrame, spec: Sequence[J.Field], doc_col: str = "data",
                      keep_doc: bool = False, valid_col: str | None = None) -> DataFrame:
     """Add one typed column per spec field decoded from ``doc_col``.
@@ -27,7 +38,7 @@ def decode_documents(df: DataFrame, spec: Sequence[J.Field], doc_col: str = "dat
     is kept under that name.
     """
     parsed = "__parsed__"
-    staged = df.withColumn(parsed, J.parse_top(F.col(doc_col), [f.path[0] for f in spec]))
+    staged = parse_once(df, J.parse_top(F.col(doc_col), [f.path[0] for f in spec]), parsed)
     valid = J.valid_document(F.col(doc_col), F.col(parsed))
     raw = J.path_values(F.col(parsed), [f.path for f in spec])
     cols = {f.name: F.when(valid, J.coerce(raw[f.path], f.kind)) for f in spec}

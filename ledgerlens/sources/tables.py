@@ -18,9 +18,22 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One export table stored as ``<data_dir>/<name>.parquet``."""
-    return parquet_scan(spark, table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """One export table stored as ``<data_dir>/<name>.parquet``.
+
+    With ``spread``, a table whose scan yields fewer splits than the cluster
+    has cores (a small table in one row group, say) is dealt round-robin over
+    the cores, so per-row work such as document parsing runs in parallel. A
+    large table already has more splits than cores and is left as it is.
+    """
+    return spread_small(parquet_scan(spark, table_path(data_dir, name)))
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def csv_scan(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False,
