@@ -234,21 +234,6 @@ def record_field(record: Column, name: str, names: Sequence[str]) -> Column:
     return F.lit(None).cast("string")
 
 
-def expand_fields(df, doc_col: str, spec: Sequence[Field], drop_doc: bool = True):
-    """Add one typed column per spec field; an existing column of the same name
-    is replaced, other columns stay. The document column is dropped when
-    ``drop_doc`` is set. The parse happens once, in a projection of its own."""
-    parsed = "__parsed__"
-    top = parse_top(F.col(doc_col), [f.path[0] for f in spec])
-    staged = df.withColumn(parsed, top)
-    valid = valid_document(F.col(doc_col), F.col(parsed))
-    raw = path_values(F.col(parsed), [f.path for f in spec])
-    out = staged.withColumns({f.name: F.when(valid, coerce(raw[f.path], f.kind)) for f in spec}).drop(parsed)
-    if drop_doc and doc_col not in {f.name for f in spec}:
-        out = out.drop(doc_col)
-    return out
-
-
 def spec_columns(spec: Sequence[Field]) -> list[str]:
     return [f.name for f in spec]
 

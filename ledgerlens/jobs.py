@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import config
+from ledgerlens.functions import columns as COL
 from ledgerlens.functions import dates as D
 from ledgerlens.functions import json as J
 from ledgerlens.functions import text as T
@@ -132,27 +133,31 @@ def json_path_strict(spark: SparkSession, data_dir: str, path: str = "business_c
     """A required value of every user document; the job fails naming the path
     when a document cannot reach it."""
     (users,) = _tables(spark, data_dir, "users")
-    value = J.json_path_strict(F.col("data"), path)
-    return users.select("doc_id", "exported_at", J.to_double(value).alias("value"))
+    read = X.read_path(users, path, out_col="text", present_col="present")
+    value = F.when(F.col("present"), F.col("text")).otherwise(
+        F.raise_error(F.lit(f"required JSON path is missing: {path}")))
+    return read.select("doc_id", "exported_at", J.to_double(value).alias("value"))
 
 
 def json_path_default(spark: SparkSession, data_dir: str, path: str = "rating.stars",
                       default: str | None = "none") -> DataFrame:
     """A value of every user document as text, or a default where unreachable."""
     (users,) = _tables(spark, data_dir, "users")
-    return users.select("doc_id", "exported_at", J.json_path_default(F.col("data"), path, default).alias("value"))
+    read = X.read_path(users, path, out_col="text", present_col="present")
+    value = F.when(F.col("present"), F.col("text")).otherwise(F.lit(default).cast("string"))
+    return read.select("doc_id", "exported_at", value.alias("value"))
 
 
 def json_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """User documents projected on the user spec as uncast text."""
     (users,) = _tables(spark, data_dir, "users")
-    return users.select("doc_id", "exported_at", J.json_project(F.col("data"), J.USER_SPEC).alias("record"))
+    return X.project_documents(users, J.USER_SPEC).select("doc_id", "exported_at", "record")
 
 
 def record_field(spark: SparkSession, data_dir: str, field: str = "note") -> DataFrame:
     """One named field of the decoded transaction records, null if absent."""
     (tx,) = _tables(spark, data_dir, "transactions")
-    staged = tx.withColumn("record", J.json_project(F.col("data"), J.TRANSACTION_SPEC))
+    staged = X.project_documents(tx, J.TRANSACTION_SPEC)
     names = J.spec_columns(J.TRANSACTION_SPEC)
     return staged.select("doc_id", "exported_at", J.record_field(F.col("record"), field, names).alias("value"))
 
@@ -196,8 +201,8 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20, width: int = 5
 def distinct_transaction_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct transaction types as written, with their row counts."""
     (tx,) = _tables(spark, data_dir, "transactions")
-    t = J.json_path(F.col("data"), "transaction_type")
-    return tx.select(t.alias("transaction_type")).groupBy("transaction_type").agg(
+    t = X.read_path(tx, "transaction_type", out_col="transaction_type")
+    return t.groupBy("transaction_type").agg(
         F.count(F.lit(1)).alias("rows"))
 
 
@@ -286,7 +291,8 @@ def business_name_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business names shared by several accounts, case and outer spaces ignored."""
     (users,) = _tables(spark, data_dir, "users")
     latest = V.current_versions(users, versions_col=None)
-    named = latest.select("doc_id", T.business_name_key(J.json_path(F.col("data"), "business_name")).alias("name"))
+    named = X.read_path(latest, "business_name", out_col="raw_name") \
+        .select("doc_id", T.business_name_key(F.col("raw_name")).alias("name"))
     return named.where(F.col("name").isNotNull()).groupBy("name").agg(
         F.count(F.lit(1)).alias("accounts"), F.min("doc_id").alias("first_account")) \
         .where(F.col("accounts") >= 2)
@@ -661,3 +667,34 @@ def churn_prediction(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon_da
     spark.createDataFrame([(float(auc) if auc is not None else None,)], "test_roc_auc DOUBLE") \
         .write.mode("overwrite").json(f"{path}/report")
     return scores
+
+
+# ---------------------------------------------------------------- column-level operators
+
+
+def json_decode_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions with ``data`` decoded in place into a record of the
+    transaction spec fields, as uncast text (null for an invalid document)."""
+    (tx,) = _tables(spark, data_dir, "transactions")
+    return X.project_documents(tx, J.TRANSACTION_SPEC, out_col="__record__") \
+        .withColumn("data", F.col("__record__")).drop("__record__")
+
+
+def json_expand_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions with one typed column added per spec field; the other
+    columns, the document included, stay."""
+    (tx,) = _tables(spark, data_dir, "transactions")
+    return X.decode_documents(tx, J.TRANSACTION_SPEC, keep_doc=True)
+
+
+def filter_by_type(spark: SparkSession, data_dir: str, value: str = "credit") -> DataFrame:
+    """Typed transactions whose type is exactly ``value``."""
+    (tx,) = _tables(spark, data_dir, "transactions")
+    return COL.filter_by_type(X.extract_transactions(tx), value)
+
+
+def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calculated monthly fields of every transacting user, by user id."""
+    features = user_features_frame(spark, data_dir)
+    cols = ["user_id"] + [c for c in features.columns if c.startswith("calculated_fields_")]
+    return COL.sort_by_key(features.select(*cols), "user_id")

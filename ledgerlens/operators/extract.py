@@ -84,3 +84,33 @@ def entry_kind(type_col: str = "transaction_type"):
     """``credit``, ``debit`` or ``other`` for a transaction type written exactly."""
     t = F.col(type_col)
     return F.when(t == "credit", "credit").when(t == "debit", "debit").otherwise("other")
+
+
+def project_documents(df: DataFrame, spec: Sequence[J.Field], doc_col: str = "data",
+                      out_col: str = "record") -> DataFrame:
+    """Add ``out_col``: the document projected on the spec as a struct of
+    uncast text, null for a null or invalid document. Parsed once."""
+    parsed = "__parsed__"
+    staged = parse_once(df, J.parse_top(F.col(doc_col), [f.path[0] for f in spec]), parsed)
+    valid = J.valid_document(F.col(doc_col), F.col(parsed))
+    raw = J.path_values(F.col(parsed), [f.path for f in spec])
+    record = F.when(valid, F.struct(*[raw[f.path].alias(f.name) for f in spec]))
+    return staged.withColumn(out_col, record).drop(parsed)
+
+
+def read_path(df: DataFrame, path: str | Sequence[str], doc_col: str = "data", out_col: str = "value",
+              present_col: str | None = None) -> DataFrame:
+    """Add the text at a key path (null when unreachable or JSON null) and,
+    with ``present_col``, whether every key on the path exists."""
+    keys = tuple(path.split(".")) if isinstance(path, str) else tuple(path)
+    parsed = "__parsed__"
+    staged = parse_once(df, J.parse_top(F.col(doc_col), [keys[0]]), parsed)
+    valid = J.valid_document(F.col(doc_col), F.col(parsed))
+    wanted = [keys] + ([keys[:-1]] if len(keys) > 1 else [])
+    raw = J.path_values(F.col(parsed), wanted)
+    cols = {out_col: F.when(valid, raw[keys])}
+    if present_col:
+        parent = raw[keys[:-1]] if len(keys) > 1 else F.col(doc_col)
+        has_leaf = F.array_contains(F.json_object_keys(parent), keys[-1])
+        cols[present_col] = F.coalesce(valid & parent.rlike(r"^\s*\{") & has_leaf, F.lit(False))
+    return staged.withColumns(cols).drop(parsed)
