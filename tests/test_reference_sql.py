@@ -45,6 +45,16 @@ CASES = {
     "app_event_funnel": (jobs.app_event_funnel, None),
     "app_sessions": (jobs.app_sessions, None),
     "rolling_active_users": (jobs.rolling_active_users, None),
+    "user_features_deduped": (lambda s, d: jobs.user_features_deduped(s, d), None),
+    "user_features_as_of": (jobs.user_features_as_of, None),
+    "nest_columns": (jobs.nest_columns, None),
+    "balance_reconciliation": (jobs.balance_reconciliation, None),
+    "preview_rows": (jobs.preview_rows, None),
+    "normalize_device_attributes": (jobs.normalize_device_attributes, None),
+    "heavy_hitter_customers": (jobs.heavy_hitter_customers, None),
+    "json_project": (jobs.json_project, None),
+    "json_path_default": (jobs.json_path_default, None),
+    "record_field": (jobs.record_field, None),
 }
 
 
