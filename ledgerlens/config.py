@@ -49,6 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Write a frame that several branches of a plan read to the shared
+    checkpoint folder and return it read back, so its input is scanned and
+    parsed once and a lost executor recomputes from the checkpoint."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder."""
     return os.path.join(checkpoint_root(spark), "ledgerlens", *parts)

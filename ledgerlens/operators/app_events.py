@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.config import materialize
 from ledgerlens.functions import dates as D
 from ledgerlens.functions import text as T
 from ledgerlens.operators import ordered as O
@@ -42,7 +43,9 @@ def hourly_activity_heatmap(events: DataFrame) -> DataFrame:
 def app_event_funnel(events: DataFrame) -> DataFrame:
     """Users reaching first_open, then add_transaction at or after it, then
     send_reminder at or after that add_transaction."""
-    rows = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    rows = materialize(events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
+                                    & F.col("event_name").isin("first_open", "add_transaction", "send_reminder"))
+                       .select("user_id", "event_name", "event_time"))
     opened = rows.where(F.col("event_name") == "first_open").groupBy("user_id") \
         .agg(F.min("event_time").alias("t1"))
     later = rows.where(F.col("event_name").isin("add_transaction", "send_reminder")).join(opened, "user_id")
@@ -63,10 +66,10 @@ def app_sessions(events: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     inactivity. Event times are first reduced to distinct (user, time) with
     counts, then split by hour for the ordered steps."""
     gap_us = int(gap_minutes * 60 * 1_000_000)
-    times = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()) \
-        .groupBy("user_id", F.unix_micros("event_time").alias("t")).agg(F.count(F.lit(1)).alias("n"))
+    times = materialize(events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+                        .groupBy("user_id", F.unix_micros("event_time").alias("t")).agg(F.count(F.lit(1)).alias("n")))
     bucket = (F.col("t") / F.lit(3_600_000_000)).cast("bigint")
-    prev = O.with_previous(times, ["user_id"], "t", bucket, "prev_t")
+    prev = materialize(O.with_previous(times, ["user_id"], "t", bucket, "prev_t"))
     starts = prev.withColumn("start", F.when(F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") > gap_us), 1)
                              .otherwise(0))
     numbered = O.running_sum(starts, ["user_id"], ["t"], bucket, "start", "session_no")
@@ -80,8 +83,8 @@ def rolling_active_users(events: DataFrame, window_days: int = 7) -> DataFrame:
     """For every UTC day from the first to the last event day: distinct users
     and events over that day and the ``window_days - 1`` days before."""
     rows = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    daily = rows.groupBy("user_id", D.timestamp_to_utc_date(F.col("event_time")).alias("d")) \
-        .agg(F.count(F.lit(1)).alias("n"))
+    daily = materialize(rows.groupBy("user_id", D.timestamp_to_utc_date(F.col("event_time")).alias("d"))
+                        .agg(F.count(F.lit(1)).alias("n")))
     spread = daily.select("user_id", "n", F.explode(F.sequence(F.col("d"), F.date_add(F.col("d"), window_days - 1)))
                           .alias("day"))
     per_day = spread.groupBy("day").agg(F.count_distinct("user_id").alias("active_users"),

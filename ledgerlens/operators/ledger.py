@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.config import materialize
 from ledgerlens.functions import dates as D
 from ledgerlens.functions import text as T
 from ledgerlens.operators import ordered as O
@@ -76,7 +77,8 @@ def running_balance(current: DataFrame) -> DataFrame:
     """Balance of each account after every entry, in (creation second, doc_id)
     order. Accounts are split by hour of creation, so one busy account does
     not end up in one task."""
-    rows = account_entries(current)
+    rows = materialize(account_entries(current).select(
+        "doc_id", "user_id", "customer_id", "creation_timestamp", "signed", "customer_net_balance_after_transaction"))
     bucket = (F.col("creation_timestamp") / F.lit(HOUR)).cast("bigint")
     out = O.running_sum(rows, ["user_id", "customer_id"], ["creation_timestamp", "doc_id"], bucket,
                         "signed", "running")
@@ -150,11 +152,12 @@ def inactive_users(known_ids: DataFrame, ledger: DataFrame, as_of: dt.date | str
 
 def signup_cohort_retention(users: DataFrame, ledger: DataFrame) -> DataFrame:
     """Share of each signup month's users active k months after signing up."""
-    cohorts = users.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("user_id")) \
-        .agg(F.min("user_signup_date").alias("signup_s")) \
-        .where(F.col("signup_s").isNotNull()) \
-        .withColumn("cohort_month", D.month_start(D.epoch_to_date(F.col("signup_s")))) \
-        .where(F.col("cohort_month").isNotNull())
+    cohorts = materialize(
+        users.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("user_id"))
+        .agg(F.min("user_signup_date").alias("signup_s"))
+        .where(F.col("signup_s").isNotNull())
+        .withColumn("cohort_month", D.month_start(D.epoch_to_date(F.col("signup_s"))))
+        .where(F.col("cohort_month").isNotNull()))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = ledger.where(F.col("user_id").isNotNull()) \
         .select("user_id", D.month_start(D.epoch_to_date(F.col("creation_timestamp"))).alias("active_month")) \
@@ -171,11 +174,12 @@ def signup_cohort_retention(users: DataFrame, ledger: DataFrame) -> DataFrame:
 def transaction_gap_stats(current: DataFrame) -> DataFrame:
     """Per user: entries with a readable creation second, and the lower
     median and maximum gap in days between consecutive entries."""
-    rows = current.where(F.col("user_id").isNotNull() & F.col("creation_timestamp").isNotNull()) \
-        .select("user_id", F.col("creation_timestamp").alias("s"))
+    rows = materialize(current.where(F.col("user_id").isNotNull() & F.col("creation_timestamp").isNotNull())
+                       .select("user_id", F.col("creation_timestamp").alias("s")))
     bucket = (F.col("s") / F.lit(HOUR)).cast("bigint")
-    gaps = O.with_previous(rows, ["user_id"], "s", bucket, "prev_s") \
-        .where(F.col("prev_s").isNotNull()).select("user_id", (F.col("s") - F.col("prev_s")).alias("gap_s"))
+    gaps = materialize(O.with_previous(rows, ["user_id"], "s", bucket, "prev_s")
+                       .where(F.col("prev_s").isNotNull())
+                       .select("user_id", (F.col("s") - F.col("prev_s")).alias("gap_s")))
     counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("entries"))
     gmax = gaps.groupBy("user_id").agg(F.max("gap_s").alias("max_gap_s"))
     median = O.lower_quantile_int(gaps, ["user_id"], "gap_s", 0.5, coarse=HOUR, out_col="median_gap_s")
@@ -222,8 +226,9 @@ def dormant_reactivation(ledger: DataFrame, days: int = 30) -> DataFrame:
 def amount_outliers(current: DataFrame, min_rows: int = 10, sigmas: float = 3.0) -> DataFrame:
     """Entries whose amount exceeds the user's mean by ``sigmas`` population
     standard deviations, among users with at least ``min_rows`` amounts."""
-    rows = current.where(F.col("user_id").isNotNull() & F.col("amount").isNotNull()
-                         & F.col("transaction_type").isin("credit", "debit"))
+    rows = materialize(current.where(F.col("user_id").isNotNull() & F.col("amount").isNotNull()
+                                     & F.col("transaction_type").isin("credit", "debit"))
+                       .select("doc_id", "user_id", "amount"))
     stats = rows.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("amount").alias("user_mean"),
         F.stddev_pop("amount").alias("user_stddev")).where(F.col("n") >= min_rows)

@@ -49,28 +49,32 @@ def transaction_rules(tx: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     return staged, rules
 
 
-def rule_counts(name: str, raw: DataFrame, staged: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """One row per rule with failing and total rows, repeated rows included."""
+def rule_counts(name: str, staged: DataFrame, rules: dict[str, Column], copies: str = "__copies__") -> DataFrame:
+    """One row per rule with failing and total rows, from distinct rows that
+    carry their number of copies: repeated rows are counted by weight and
+    each distinct document is parsed once."""
+    weight = F.col(copies)
     counts = staged.agg(
-        F.count(F.lit(1)).alias("__total__"),
-        *[F.count_if(F.coalesce(c, F.lit(False))).alias(r) for r, c in rules.items()],
-    )
-    pairs = ", ".join(f"'{r}', `{r}`" for r in rules)
-    per_rule = counts.select(F.lit(name).alias("table_name"), F.col("__total__").alias("total_rows"),
-                             F.expr(f"stack({len(rules)}, {pairs}) AS (rule, failing_rows)"))
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
-    repeated = copies.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("distinct")) \
-        .select(F.lit(name).alias("table_name"), F.col("total").cast("bigint").alias("total_rows"),
-                F.lit("repeated_row").alias("rule"),
-                (F.col("total") - F.col("distinct")).cast("bigint").alias("failing_rows"))
-    out = per_rule.unionByName(repeated)
+        F.coalesce(F.sum(weight), F.lit(0)).alias("__total__"),
+        F.count(F.lit(1)).alias("__distinct__"),
+        *[F.coalesce(F.sum(F.when(F.coalesce(c, F.lit(False)), weight)), F.lit(0)).alias(r)
+          for r, c in rules.items()],
+    ).withColumn("repeated_row", F.col("__total__") - F.col("__distinct__"))
+    names = [*rules, "repeated_row"]
+    pairs = ", ".join(f"'{r}', `{r}`" for r in names)
+    out = counts.select(F.lit(name).alias("table_name"), F.col("__total__").alias("total_rows"),
+                        F.expr(f"stack({len(names)}, {pairs}) AS (rule, failing_rows)"))
     return out.select("table_name", "rule", F.col("failing_rows").cast("bigint"), F.col("total_rows").cast("bigint"))
 
 
+def _with_copies(df: DataFrame, copies: str = "__copies__") -> DataFrame:
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+
+
 def validation_report(users: DataFrame, tx: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    us, ur = user_rules(users, as_of)
-    ts, tr = transaction_rules(tx)
-    return rule_counts("users", users, us, ur).unionByName(rule_counts("transactions", tx, ts, tr))
+    us, ur = user_rules(_with_copies(users), as_of)
+    ts, tr = transaction_rules(_with_copies(tx))
+    return rule_counts("users", us, ur).unionByName(rule_counts("transactions", ts, tr))
 
 
 def quarantine_reason(staged: DataFrame) -> Column:
