@@ -36,24 +36,30 @@ def as_timestamp(value: dt.datetime | str | None) -> dt.datetime | None:
     return dt.datetime.fromisoformat(str(value))
 
 
-def epoch_to_timestamp(seconds: Column) -> Column:
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def epoch_to_timestamp(seconds: Column | str) -> Column:
     """Epoch seconds as a TIMESTAMP; null when out of the representable range."""
+    seconds = _col(seconds)
     return F.when(
         seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds)
     )
 
 
-def epoch_to_date(seconds: Column) -> Column:
+def epoch_to_date(seconds: Column | str) -> Column:
     """UTC calendar date of epoch seconds; null when out of range."""
+    seconds = _col(seconds)
     days = F.floor(seconds / F.lit(86400)).cast("int")
     return F.when(
         seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.date_from_unix_date(days)
     )
 
 
-def timestamp_to_utc_date(ts: Column) -> Column:
+def timestamp_to_utc_date(ts: Column | str) -> Column:
     """UTC date of a TIMESTAMP, whatever the session time zone."""
-    return epoch_to_date(F.unix_seconds(ts))
+    return epoch_to_date(F.unix_seconds(_col(ts)))
 
 
 def days_between(start: Column, end: Column) -> Column:
@@ -66,10 +72,10 @@ def days_since(seconds: Column, as_of: dt.date | str | None = None) -> Column:
     return F.datediff(F.lit(as_date(as_of)), epoch_to_date(seconds))
 
 
-def leading_date(text: Column) -> Column:
+def leading_date(text: Column | str) -> Column:
     """Date named by the leading ``YYYY-MM-DD`` of a text; null when absent or
     not a real calendar date (``0000-00-00``, ``2021-02-30``)."""
-    head = F.regexp_extract(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    head = F.regexp_extract(_col(text), r"^([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
     return F.when(head != "", head.try_cast("date"))
 
 
@@ -82,7 +88,7 @@ def month_start(date: Column) -> Column:
     return F.trunc(date, "month")
 
 
-def month_bucket(text: Column, calendar: bool = True) -> Column:
+def month_bucket(text: Column | str, calendar: bool = True) -> Column:
     """Month bucket of a timestamp text: the first day of its calendar month,
     or with ``calendar=False`` the month of year 1-12, merging years."""
     d = leading_date(text)
