@@ -44,3 +44,32 @@ def test_components_match_union_find(spark):
         sizes[c] = sizes.get(c, 0) + 1
     assert {(r.node, r.group_id, r.group_size) for r in groups} == \
         {(n, c, sizes[c]) for n, c in _union_find(edges).items() if sizes[c] >= 2}
+
+
+def test_shared_contact_groups_on_exports(spark, sf001):
+    import json
+
+    from ledgerlens import jobs
+
+    edges = []
+    for row in spark.read.parquet(f"{sf001}/users.parquet").select("data").collect():
+        try:
+            doc = json.loads(row.data) if row.data else None
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or doc.get("id") is None:
+            continue
+        card = doc.get("business_card")
+        mobile = card.get("mobile_no") if isinstance(card, dict) else None
+        token = doc.get("fcm_token")
+        if isinstance(mobile, str) and mobile:
+            edges.append((doc["id"], "m:" + mobile))
+        if isinstance(token, str) and token:
+            edges.append((doc["id"], "t:" + token))
+    comp = _union_find(edges)
+    sizes = {}
+    for c in comp.values():
+        sizes[c] = sizes.get(c, 0) + 1
+    expected = {(n, c, sizes[c]) for n, c in comp.items() if sizes[c] >= 2}
+    got = {(r.user_id, r.group_id, r.group_size) for r in jobs.shared_contact_groups(spark, sf001).collect()}
+    assert got == expected and expected
