@@ -10,7 +10,7 @@ subfolder unless a run id is given.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -479,11 +479,6 @@ def heavy_hitter_customers(spark: SparkSession, data_dir: str, k: int = 50) -> D
 # ---------------------------------------------------------------- pipeline
 
 
-def _run_key(data_dir: str, *parts: object) -> str:
-    digest = hashlib.sha1("|".join([data_dir, *map(str, parts)]).encode()).hexdigest()[:10]
-    return digest
-
-
 def extract_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
     """Stage the three typed tables as Parquet, register them as views and
     report rows in, rows staged and bad documents per table."""
@@ -521,8 +516,9 @@ def load_features_jdbc(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=R
 def resume_after_stop(spark: SparkSession, data_dir: str, run_id: str | None = None, as_of=AS_OF,
                       run_ts=RUN_TS, stop_after: str | None = None, work_dir: str | None = None) -> DataFrame:
     """The whole job keyed by ``run_id``: finished stages are reused after a
-    stop, and the sink holds each user once per run id."""
-    run_id = run_id or f"run-{D.as_date(as_of).isoformat()}-{_run_key(data_dir, as_of, run_ts)}"
+    stop, and the sink holds each user once per run id. Without a run id a
+    new run starts; a restart passes the run id of the stopped run."""
+    run_id = run_id or f"run-{D.as_date(as_of).isoformat()}-{uuid.uuid4().hex[:12]}"
     base = work_dir or config.work_path(spark, "resume_after_stop")
     run_dir = f"{base}/runs/{run_id}"
     return P.resumable_run(spark, data_dir, run_dir, f"{base}/sink", run_id, as_of=as_of, run_ts=run_ts,
