@@ -38,7 +38,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster it must be set. A local session (one machine, where a local
     folder is shared by every task) without one gets a new scratch folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if configured and not current:
+        spark.sparkContext.setCheckpointDir(configured)
+    root = configured or current
     if root:
         return root
     if not spark.sparkContext.master.startswith("local"):
