@@ -144,7 +144,7 @@ def dedupe_stream(spark: SparkSession, landing: str, target: str, checkpoint: st
 
 
 def daily_volume(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                 watermark: str = "2 days", max_files: int | None = None) -> None:
+                 watermark: str = "2 days", max_files: int | None = None, rsd: float = 0.01) -> None:
     """Rows, amount and approximate users per UTC export day and kind, in
     tumbling one-day windows on exported_at. A row later than the watermark
     (two days behind the latest export time seen) is dropped; each window is
@@ -154,7 +154,7 @@ def daily_volume(spark: SparkSession, landing: str, target: str, checkpoint: str
     agg = rows.groupBy(F.window("exported_at", "1 day"), "kind").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("amount").cast("decimal(18,2)")).cast("double").alias("amount"),
-        F.approx_count_distinct("user_id").alias("users"))
+        F.approx_count_distinct("user_id", rsd).alias("users"))
     out = agg.select(F.to_date(F.col("window.start")).alias("day"), "kind", "rows", "amount", "users")
     run_available(out.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
 

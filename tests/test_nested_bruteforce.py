@@ -78,3 +78,23 @@ def test_key_census_matches_python(spark, sf001):
                 expected[(table, p, k)] += 1
     got = {(r.table_name, r.path, r.kind): r.rows for r in jobs.json_key_census(spark, sf001).collect()}
     assert got == dict(expected)
+
+
+def test_flatten_parent_key_matches_python(spark, sf001):
+    users = spark.read.parquet(f"{sf001}/users.parquet").collect()
+    expected = {}
+    for i, u in enumerate(users):
+        obj = _obj(u.data)
+        if obj is None:
+            continue
+        groups = {}
+        for path, v, is_obj in sorted(_walk(obj), key=lambda x: x[0]):
+            if not is_obj:
+                key = (path[-2] if len(path) > 1 else "_") + "." + path[-1]
+                groups.setdefault(key, []).append(v)
+        for key, values in groups.items():
+            expected.setdefault((u.doc_id, key), []).append(len(values))
+    got = {}
+    for r in jobs.flatten_parent_key(spark, sf001).collect():
+        got.setdefault((r.doc_id, r.key), []).append(len(r["values"]))
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in expected.items()}

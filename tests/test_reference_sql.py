@@ -55,6 +55,11 @@ CASES = {
     "json_project": (jobs.json_project, None),
     "json_path_default": (jobs.json_path_default, None),
     "record_field": (jobs.record_field, None),
+    "partitioned_transactions_write": (jobs.partitioned_transactions_write, None),
+    "extract_tables": (jobs.extract_tables, None),
+    "json_expand_typed": (jobs.json_expand_typed, None),
+    "filter_by_type": (jobs.filter_by_type, None),
+    "sort_by_key": (jobs.sort_by_key, None),
 }
 
 
