@@ -62,14 +62,11 @@ def timestamp_to_utc_date(ts: Column | str) -> Column:
     return epoch_to_date(F.unix_seconds(_col(ts)))
 
 
-def days_between(start: Column, end: Column) -> Column:
-    """Calendar days from start to end (negative if start is later)."""
-    return F.datediff(end, start)
-
-
-def days_since(seconds: Column, as_of: dt.date | str | None = None) -> Column:
-    """Calendar days from the UTC date of epoch seconds to as_of."""
-    return F.datediff(F.lit(as_date(as_of)), epoch_to_date(seconds))
+def days_since(seconds: Column | str, as_of: dt.date | str | Column | None = None) -> Column:
+    """Calendar days from the UTC date of epoch seconds to as_of (a date, or
+    a date column such as a snapshot date); negative for a later date."""
+    end = as_of if isinstance(as_of, Column) else F.lit(as_date(as_of))
+    return F.datediff(end, epoch_to_date(seconds))
 
 
 def leading_date(text: Column | str) -> Column:

@@ -38,17 +38,6 @@ FEATURE_COLUMNS = [
     "calculated_fields_median_trans_per_month", "calculated_fields_months_transacting",
 ]
 
-CALCULATED_FIELDS = ["median_gmv_per_month", "median_trans_per_month", "months_transacting"]
-
-FEATURE_SCHEMA = (
-    "user_id STRING, amount_of_credits DOUBLE, no_of_credits BIGINT, amount_of_debits DOUBLE, "
-    "no_of_debits BIGINT, amount_of_total_transactions DOUBLE, no_of_transactions BIGINT, rating DOUBLE, "
-    "user_last_activity TIMESTAMP, days_since_last_activity INT, created_at TIMESTAMP, days_since_signup INT, "
-    "language STRING, city STRING, app_version STRING, phone_model STRING, "
-    "calculated_fields_median_gmv_per_month DOUBLE, calculated_fields_median_trans_per_month BIGINT, "
-    "calculated_fields_months_transacting BIGINT"
-)
-
 
 # Aggregate expressions over typed ledger rows: one per feature of the rollup.
 def is_credit(type_col: str = "transaction_type") -> Column:
@@ -265,9 +254,9 @@ def assemble(tx: DataFrame, profiles: DataFrame, attributes: DataFrame,
         *keys, "user_id", "amount_of_credits", "no_of_credits", "amount_of_debits", "no_of_debits",
         "amount_of_total_transactions", "no_of_transactions", "rating",
         D.epoch_to_timestamp(F.col("last_activity_seconds")).alias("user_last_activity"),
-        F.datediff(as_of_date, D.epoch_to_date(F.col("last_activity_seconds"))).alias("days_since_last_activity"),
+        D.days_since(F.col("last_activity_seconds"), as_of_date).alias("days_since_last_activity"),
         stamp.alias("created_at"),
-        F.datediff(as_of_date, D.epoch_to_date(F.col("signup_seconds"))).alias("days_since_signup"),
+        D.days_since(F.col("signup_seconds"), as_of_date).alias("days_since_signup"),
         *ATTRIBUTES,
         "calculated_fields_median_gmv_per_month", "calculated_fields_median_trans_per_month",
         "calculated_fields_months_transacting",

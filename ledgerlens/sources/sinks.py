@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite",
@@ -38,7 +37,3 @@ def flatten_structs(df: DataFrame, sep: str = "_") -> DataFrame:
     from ledgerlens.operators.nested import flatten_schema_columns
 
     return df.select(*flatten_schema_columns(df.schema, sep=sep))
-
-
-def not_null_key(df: DataFrame, key: str) -> DataFrame:
-    return df.where(F.col(key).isNotNull())

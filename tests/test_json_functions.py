@@ -127,3 +127,10 @@ def test_nest_then_flatten_restores(spark):
     assert nested.where(F.col("cf").isNull()).count() == 0
     back = N.flatten_wide(nested)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_spec_from_mapping(spark):
+    spec = J.spec_from_mapping({"stars": ("rating.stars", "double"), "id": ("id", "text")})
+    valid, cols = J.decode_fields(F.col("d"), spec)
+    df = spark.createDataFrame([('{"id": "x", "rating": {"stars": "4"}}',)], "d string")
+    assert df.select(cols["id"].alias("id"), cols["stars"].alias("s"), valid.alias("v")).first() == ("x", 4.0, True)
