@@ -89,7 +89,7 @@ def user_features(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=RUN_TS
 
 def user_features_compat(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=RUN_TS,
                          output: str | None = None) -> DataFrame:
-    """The feature table with the original job's defects, for comparison."""
+    """The feature table under the legacy rules, for comparison with old outputs."""
     out = user_features_frame(spark, data_dir, as_of, run_ts, compat=True)
     return sinks.write_and_read(spark, out, output or config.fresh_work_path(spark, "user_features_compat"))
 

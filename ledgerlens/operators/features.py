@@ -14,10 +14,10 @@ so a hot user sends at most one row per month per map task; the second sees at
 most one row per month of a user, a number bounded by the calendar rather than
 by the data. Both joins are on a key every side is already hash-partitioned by.
 
-``compat=True`` reproduces the defects of the original job for side-by-side
-comparison with its old outputs (credit count counting debits, month of year
-instead of calendar month, only users with a credit row, null counts, null
-stamps for users without a profile).
+``compat=True`` applies the legacy rules, kept so that old outputs can be
+compared side by side with new ones: the credit count counts debits, months
+are months of the year, only users with a credit row appear, counts are null
+instead of 0, and users without a profile get no stamp.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
--- The feature table with the original job's defects, as its chain of
+-- The feature table under the legacy rules, as its chain of
 -- per-feature frames left-joined to the users holding a credit row.
 WITH {{_ledger_rows}}, {{_user_rows}},
 t AS (SELECT user_id, ttype, amount, month(text_date) AS m FROM ledger),
