@@ -494,6 +494,8 @@ def etl_run(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=RUN_TS, url:
     returns the rows this run appended. Without ``url`` the sink is an
     in-process database, and without ``table`` a new table is created."""
     table = table or P.new_table_name("user_features")
+    if not url:
+        P.quiet_embedded_database(spark, config.work_path(spark))
     options = (jdbc_options(url, table, user=user, password=password, driver=driver) if url
                else P.embedded_options(table, user=user, password=password))
     return P.etl_run(spark, data_dir, config.fresh_work_path(spark, "etl_run"), options, as_of=as_of,
@@ -507,6 +509,8 @@ def load_features_jdbc(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=R
     work = config.fresh_work_path(spark, "load_features_jdbc")
     staged = sinks.write_and_read(spark, user_features_frame(spark, data_dir, as_of, run_ts), f"{work}/features")
     table = table or P.new_table_name("user_features")
+    if not url:
+        P.quiet_embedded_database(spark, config.work_path(spark))
     options = (jdbc_options(url, table, user=user, password=password, driver=driver) if url
                else P.embedded_options(table, user=user, password=password))
     jdbc_append(staged, options)
