@@ -134,9 +134,10 @@ def json_path_strict(spark: SparkSession, data_dir: str, path: str = "business_c
     when a document cannot reach it."""
     (users,) = _tables(spark, data_dir, "users")
     read = X.read_path(users, path, out_col="text", present_col="present")
-    value = F.when(F.col("present"), F.col("text")).otherwise(
-        F.raise_error(F.lit(f"required JSON path is missing: {path}")))
-    return read.select("doc_id", "exported_at", J.to_double(value).alias("value"))
+    # The check is a filter, so every action evaluates it, counts included.
+    required = F.when(F.col("present"), F.lit(True)).otherwise(
+        F.raise_error(F.lit(f"required JSON path is missing: {path}")).cast("boolean"))
+    return read.where(required).select("doc_id", "exported_at", J.to_double(F.col("text")).alias("value"))
 
 
 def json_path_default(spark: SparkSession, data_dir: str, path: str = "rating.stars",

@@ -118,14 +118,17 @@ def user_totals(spark: SparkSession, landing: str, target: str, checkpoint: str,
 def _first_arrival(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         return
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    if batch.empty:
+    chunks = [p for p in pdfs if len(p)]
+    if not chunks:
         return
-    batch = batch.assign(__data_null=batch["data"].isna(), __data=batch["data"].fillna(""))
-    batch = batch.sort_values(["exported_at", "__data_null", "__data"], ascending=[True, False, True],
-                              kind="mergesort")
     state.update((True,))
-    yield batch.head(1)[["doc_id", "timestamp", "data", "exported_at"]]
+    batch = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    if len(batch) > 1:
+        order = batch.assign(__data_null=batch["data"].isna(), __data=batch["data"].fillna(""))
+        order = order.sort_values(["exported_at", "__data_null", "__data"], ascending=[True, False, True],
+                                  kind="mergesort")
+        batch = batch.loc[order.index[:1]]
+    yield batch[["doc_id", "timestamp", "data", "exported_at"]]
 
 
 def dedupe_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
