@@ -1,0 +1 @@
+"""Column functions: JSON by field spec, dates, text, generic column operations."""

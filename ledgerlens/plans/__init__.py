@@ -1,0 +1 @@
+"""Multi-stage jobs: extract-transform-load with restarts, backfills and merges."""

@@ -1,0 +1 @@
+"""Scans, sinks and received files: Parquet, CSV, JDBC."""
