@@ -699,3 +699,9 @@ def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     features = user_features_frame(spark, data_dir)
     cols = ["user_id"] + [c for c in features.columns if c.startswith("calculated_fields_")]
     return COL.sort_by_key(features.select(*cols), "user_id")
+
+
+def flatten_documents_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User documents as one text column per key path (keys joined with '_')."""
+    (users,) = _tables(spark, data_dir, "users")
+    return N.flatten_documents_wide(users, "data", sep="_")

@@ -134,3 +134,15 @@ def test_spec_from_mapping(spark):
     valid, cols = J.decode_fields(F.col("d"), spec)
     df = spark.createDataFrame([('{"id": "x", "rating": {"stars": "4"}}',)], "d string")
     assert df.select(cols["id"].alias("id"), cols["stars"].alias("s"), valid.alias("v")).first() == ("x", 4.0, True)
+
+
+def test_flatten_documents_wide(spark):
+    df = _users(spark, USER_DOC, '{"id": "u2", "extra": {"k": [1, 2]}}', "{bad")
+    wide = N.flatten_documents_wide(df)
+    assert {"id", "business_card_coordinates_lat", "user_last_activity__seconds", "extra_k"} <= set(wide.columns)
+    rows = {r.doc_id: r for r in wide.collect()}
+    assert rows["d0"].id == "user-1" and rows["d0"].business_card_coordinates_lat == "0"
+    assert rows["d1"].extra_k == "[1,2]" and rows["d1"].business_card_name is None
+    assert all(v is None for k, v in rows["d2"].asDict().items() if k not in ("doc_id", "exported_at"))
+    with pytest.raises(ValueError, match="collide"):
+        N.flatten_documents_wide(_users(spark, '{"a_b":1,"a":{"b":2}}'))

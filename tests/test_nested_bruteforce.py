@@ -98,3 +98,25 @@ def test_flatten_parent_key_matches_python(spark, sf001):
     for r in jobs.flatten_parent_key(spark, sf001).collect():
         got.setdefault((r.doc_id, r.key), []).append(len(r["values"]))
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in expected.items()}
+
+
+def test_wide_flatten_agrees_with_long(spark, sf001):
+    from ledgerlens.operators import nested as N
+
+    users = spark.read.parquet(f"{sf001}/users.parquet")
+    keep = ("doc_id", "data")
+    long_rows = {}
+    for r in N.flatten_full_path(users, keep=keep).collect():
+        long_rows.setdefault((r.doc_id, r.data), {})[r.key] = r.value
+    wide = N.flatten_documents_wide(users, keep=keep)
+    keys = [c for c in wide.columns if c not in keep]
+    checked = 0
+    for r in wide.collect():
+        expected = long_rows.get((r.doc_id, r.data), {})
+        for k in keys:
+            if k in expected:
+                assert r[k] == expected[k]
+                checked += 1
+            else:
+                assert r[k] is None
+    assert checked > 0
