@@ -22,7 +22,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlens.operators import extract as X
 from ledgerlens.sources import csv_drops as C
@@ -115,31 +114,34 @@ def user_totals(spark: SparkSession, landing: str, target: str, checkpoint: str,
 # ---------------------------------------------------------------- de-duplication
 
 
-def _first_arrival(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    chunks = [p for p in pdfs if len(p)]
+def _least_per_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep, per doc_id, the least row of this partition of a micro-batch by
+    (exported_at, data with null first, timestamp with null first). One
+    vectorised sort per partition; no call per document."""
+    chunks = [b for b in batches if len(b)]
     if not chunks:
         return
-    state.update((True,))
-    batch = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    if len(batch) > 1:
-        order = batch.assign(__data_null=batch["data"].isna(), __data=batch["data"].fillna(""))
-        order = order.sort_values(["exported_at", "__data_null", "__data"], ascending=[True, False, True],
-                                  kind="mergesort")
-        batch = batch.loc[order.index[:1]]
-    yield batch[["doc_id", "timestamp", "data", "exported_at"]]
+    part = pd.concat(chunks, ignore_index=True)
+    order = part.assign(__data_null=part["data"].isna(), __data=part["data"].fillna(""),
+                        __ts_null=part["timestamp"].isna(), __ts=part["timestamp"].fillna(""))
+    order = order.sort_values(["doc_id", "exported_at", "__data_null", "__data", "__ts_null", "__ts"],
+                              ascending=[True, True, False, True, False, True], kind="mergesort")
+    yield part.loc[order.drop_duplicates("doc_id").index, ["doc_id", "timestamp", "data", "exported_at"]]
 
 
 def dedupe_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
                   max_files: int | None = None) -> None:
     """Pass each doc_id once, at its first arrival (least exported_at, then
-    least data text); later copies and versions are dropped. Seen doc_ids are
-    kept in the state store across restarts."""
+    least data text); later copies and versions are dropped.
+
+    Rows are hash-partitioned by doc_id, so all rows of a document in a
+    micro-batch meet in one partition, where a vectorised sort keeps the
+    least. Across micro-batches the built-in ``dropDuplicates`` keeps the
+    seen doc_ids in the state store, so restarts never pass one twice.
+    """
     rows = parquet_stream(spark, landing, RAW_TRANSACTIONS, max_files)
-    firsts = rows.groupBy("doc_id").applyInPandasWithState(
-        _first_arrival, outputStructType=RAW_TRANSACTIONS, stateStructType="seen BOOLEAN",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    least = rows.repartition("doc_id").mapInPandas(_least_per_document, RAW_TRANSACTIONS)
+    firsts = least.dropDuplicates(["doc_id"])
     run_available(firsts.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
 
 
