@@ -705,3 +705,13 @@ def flatten_documents_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """User documents as one text column per key path (keys joined with '_')."""
     (users,) = _tables(spark, data_dir, "users")
     return N.flatten_documents_wide(users, "data", sep="_")
+
+
+def customer_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement of every shopkeeper-customer account."""
+    return L.customer_statements(_current_ledger(spark, data_dir))
+
+
+def activity_streaks(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Longest and current runs of consecutive active days per shopkeeper."""
+    return L.activity_streaks(_current_ledger(spark, data_dir), as_of)

@@ -283,3 +283,45 @@ def city_transaction_volume(ledger: DataFrame, first_city: DataFrame) -> DataFra
     return rows.groupBy("city").agg(
         F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("amount").cast("decimal(18,2)")).cast("double").alias("amount"))
+
+
+def customer_statements(current: DataFrame) -> DataFrame:
+    """Per account (user, customer) and month of creation: opening balance,
+    credits, debits and closing balance. The window runs over an account's
+    months, a number bounded by the calendar."""
+    rows = account_entries(current).withColumn(
+        "month", D.month_start(D.epoch_to_date(F.col("creation_timestamp"))))
+    cents = F.coalesce(F.col("amount").cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
+    monthly = rows.groupBy("user_id", "customer_id", "month").agg(
+        F.sum(F.when(F.col("transaction_type") == "credit", cents).otherwise(0)).alias("credits"),
+        F.sum(F.when(F.col("transaction_type") == "debit", cents).otherwise(0)).alias("debits"),
+        F.count(F.lit(1)).alias("entries"))
+    w = Window.partitionBy("user_id", "customer_id").orderBy(F.col("month").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    net = F.col("credits") - F.col("debits")
+    out = monthly.withColumn("closing", F.sum(net).over(w))
+    return out.select(
+        "user_id", "customer_id", D.year_month(F.col("month")).alias("month"),
+        (F.col("closing") - net).cast("double").alias("opening_balance"),
+        F.col("credits").cast("double").alias("credits"), F.col("debits").cast("double").alias("debits"),
+        F.col("closing").cast("double").alias("closing_balance"), "entries")
+
+
+def activity_streaks(ledger: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per user: the longest run of consecutive UTC days with an entry, and
+    the run that ends on the day before as_of (0 if none). Days are first
+    reduced to distinct (user, day), so the window is bounded by the
+    calendar; runs are found as islands of day minus row number."""
+    end = D.as_date(as_of) - dt.timedelta(days=1)
+    days = ledger.where(F.col("user_id").isNotNull()) \
+        .select("user_id", D.epoch_to_date(F.col("creation_timestamp")).alias("d")) \
+        .where(F.col("d").isNotNull() & (F.col("d") <= F.lit(end))).distinct()
+    w = Window.partitionBy("user_id").orderBy("d")
+    islands = days.withColumn("island", F.date_sub(F.col("d"), F.row_number().over(w)))
+    runs = islands.groupBy("user_id", "island").agg(
+        F.count(F.lit(1)).alias("length"), F.max("d").alias("last_day"))
+    return runs.groupBy("user_id").agg(
+        F.max("length").cast("bigint").alias("longest_streak"),
+        F.coalesce(F.max(F.when(F.col("last_day") == F.lit(end), F.col("length"))), F.lit(0))
+        .cast("bigint").alias("current_streak"),
+        F.max("last_day").alias("last_active_day"))

@@ -60,6 +60,8 @@ CASES = {
     "json_expand_typed": (jobs.json_expand_typed, None),
     "filter_by_type": (jobs.filter_by_type, None),
     "sort_by_key": (jobs.sort_by_key, None),
+    "customer_statements": (jobs.customer_statements, None),
+    "activity_streaks": (jobs.activity_streaks, None),
 }
 
 
