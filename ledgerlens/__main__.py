@@ -33,7 +33,8 @@ def main(argv: list[str] | None = None) -> None:
     found = available_jobs()
     if args.list or not args.job:
         for name, fn in sorted(found.items()):
-            print(f"{name:34s} {(fn.__doc__ or '').strip().splitlines()[0]}")
+            lines = (fn.__doc__ or "").strip().splitlines()
+            print(f"{name:34s} {lines[0] if lines else ''}")
         return
     if args.job not in found or not args.data_dir or not args.output:
         parser.error("give a job from --list, a data folder and an output path")

@@ -76,6 +76,7 @@ def _feature_inputs(spark: SparkSession, data_dir: str):
 
 def user_features_frame(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=RUN_TS,
                         compat: bool = False) -> DataFrame:
+    """The feature table as a lazy plan, without writing it."""
     tx, users, analytics = _feature_inputs(spark, data_dir)
     return FT.user_features(tx, users, analytics, as_of=as_of, run_ts=run_ts, compat=compat)
 
