@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import words as W
 
 #: Labelled documents to fit on, and the most neighbouring lines taken from each.
-MOST_TEXTS = 5000
+MOST_TEXTS = 4000
 MOST_LINES = 64
 
 #: Kinds of bytes whose shares describe a line. Bytes beyond ASCII are letters.
@@ -73,8 +73,9 @@ def line_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     same = (whole[order][1:] == whole[order][:-1]) & (text[order][1:] == text[order][:-1])
     repeated[order[1:][same]] = 1
 
+    # Square roots set apart lines with few of a kind from those with none.
     per_byte, per_word = np.maximum(size, 1), np.maximum(n_words, 1)
-    own = np.column_stack([kinds / per_byte[:, None], again / per_word, repeated * (size > 0), np.log1p(size) / 8,
+    own = np.column_stack([3 * np.sqrt(kinds / per_byte[:, None]), 3 * np.sqrt(again / per_word), repeated * (size > 0), np.log1p(size) / 8,
                            np.minimum(size / per_word, 20) / 20, size == 0])
     before, after = np.zeros_like(own), np.zeros_like(own)
     inner = text[1:] == text[:-1]
@@ -114,7 +115,7 @@ def label_chances(model: LineCrf, features: np.ndarray, first: np.ndarray) -> tu
     return np.exp(both[:, 1] - total), np.exp(pair - total[later][:, None, None]).sum(axis=0)
 
 
-def fit(features: np.ndarray, first: np.ndarray, labels: np.ndarray, steps: int = 250, penalty: float = 1e-3) -> LineCrf:
+def fit(features: np.ndarray, first: np.ndarray, labels: np.ndarray, steps: int = 200, penalty: float = 1e-4) -> LineCrf:
     """Maximise the likelihood of the line labels by gradient steps with momentum and scaling (Adam)."""
     weights = np.zeros(features.shape[1] + 5)
     slope, square = np.zeros_like(weights), np.zeros_like(weights)
@@ -129,7 +130,7 @@ def fit(features: np.ndarray, first: np.ndarray, labels: np.ndarray, steps: int
         wrong = labels - chance
         gradient = np.concatenate([features.T @ wrong, [wrong[starts].sum()], seen - pairs.ravel()]) / len(starts) - penalty * weights
         slope, square = 0.9 * slope + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        weights = weights + 0.1 * (slope / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        weights = weights + 0.3 * (slope / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return LineCrf(weights[:-5], weights[-5], weights[-4:].reshape(2, 2))
 
 
