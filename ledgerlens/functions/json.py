@@ -14,7 +14,7 @@ documents. A repeated key keeps its last value, as ``from_json`` does.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -77,62 +77,49 @@ TRANSACTION_SPEC: tuple[Field, ...] = (
 )
 
 
-def _text_struct(keys: Iterable[str], with_bad: bool) -> StructType:
-    fields = [StructField(k, StringType()) for k in keys]
-    if with_bad:
-        fields.append(StructField(BAD_DOCUMENT, StringType()))
-    return StructType(fields)
+def _schema(paths: Iterable[Sequence[str]]) -> StructType:
+    """Nested records holding a text at every path. A key above others is a record, also if it is a path itself."""
+    below: dict[str, list[Sequence[str]]] = {}
+    for path in paths:
+        below.setdefault(path[0], []).extend([path[1:]] if len(path) > 1 else [])
+    return StructType([StructField(k, _schema(rest) if rest else StringType()) for k, rest in below.items()])
 
 
-def _ordered_unique(items: Iterable[str]) -> list[str]:
-    seen: dict[str, None] = {}
-    for item in items:
-        seen.setdefault(item, None)
-    return list(seen)
-
-
-def parse_top(doc: Column, keys: Iterable[str]) -> Column:
-    """Parse a document into a struct of the given top-level keys as text, plus
-    the corrupt-record marker."""
-    return F.from_json(doc, _text_struct(_ordered_unique(keys), True), STRICT_JSON)
+def parse_top(doc: Column, paths: Iterable[Sequence[str]]) -> Column:
+    """Parse a document into nested records that hold a text at every path,
+    plus the corrupt-record marker. Only an object is entered: a string that
+    holds JSON text, a number or an array where a record is expected gives a
+    null record (and sets the marker)."""
+    schema = _schema(paths).add(BAD_DOCUMENT, StringType())
+    return F.from_json(doc, schema, STRICT_JSON)
 
 
 def valid_document(doc: Column, top: Column | None = None) -> Column:
     """True when doc is a strictly valid JSON object, false otherwise (never null).
 
     ``top`` may be an already parsed struct from :func:`parse_top` of the same
-    document, which saves a parse.
+    document. Then only documents that it marks are parsed again, to tell a
+    broken document from one with another value where a record is expected.
     """
-    parsed = top if top is not None else parse_top(doc, [])
-    return F.coalesce(
-        doc.isNotNull() & doc.rlike(r"^\s*\{") & parsed.getField(BAD_DOCUMENT).isNull(),
-        F.lit(False),
-    )
+    whole = parse_top(doc, []).getField(BAD_DOCUMENT).isNull()
+    if top is not None:
+        whole = F.when(top.getField(BAD_DOCUMENT).isNull(), True).otherwise(whole)
+    return F.coalesce(doc.isNotNull() & doc.rlike(r"^\s*\{") & whole, F.lit(False))
 
 
 def path_values(top: Column, paths: Iterable[Sequence[str]]) -> dict[tuple[str, ...], Column]:
-    """Text value at every path below a parsed top-level struct.
+    """Text value at every path below a struct of :func:`parse_top`.
 
     A missing key, a JSON null or a non-object on the way gives null. Objects
     and arrays come back as compact JSON text, strings without quotes.
     """
-    wanted = [tuple(p) for p in paths]
-    out: dict[tuple[str, ...], Column] = {}
-
-    def walk(node: Column, prefix: tuple[str, ...], rest: list[tuple[str, ...]]) -> None:
-        for key in _ordered_unique(p[0] for p in rest):
-            child = node.getField(key)
-            below = [p[1:] for p in rest if p[0] == key and len(p) > 1]
-            if any(len(p) == 1 and p[0] == key for p in rest):
-                out[prefix + (key,)] = child
-            if below:
-                sub = F.from_json(child, _text_struct(_ordered_unique(p[0] for p in below), False), STRICT_JSON)
-                # Only an object text can hold keys; scalars and arrays give null.
-                sub = F.when(child.rlike(r"^\s*\{"), sub)
-                walk(sub, prefix + (key,), below)
-
-    walk(top, (), wanted)
-    return {p: out[p] for p in wanted}
+    out = {}
+    for path in map(tuple, paths):
+        value = top
+        for key in path:
+            value = value.getField(key)
+        out[path] = value
+    return out
 
 
 def to_integer(text: Column) -> Column:
@@ -163,69 +150,6 @@ def coerce(text: Column, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def decode_fields(doc: Column, spec: Sequence[Field], typed: bool = True) -> tuple[Column, dict[str, Column]]:
-    """Decode a document column by a field spec.
-
-    Returns the validity flag and one column per spec field. Fields of an
-    invalid or null document are null. With ``typed=False`` values stay text.
-    """
-    top = parse_top(doc, [f.path[0] for f in spec])
-    valid = valid_document(doc, top)
-    raw = path_values(top, [f.path for f in spec])
-    cols = {}
-    for f in spec:
-        value = raw[f.path]
-        cols[f.name] = F.when(valid, coerce(value, f.kind) if typed else value)
-    return valid, cols
-
-
-def json_path(doc: Column, path: str | Sequence[str]) -> Column:
-    """Text at one key path of a document; null if unreachable or JSON null."""
-    keys = tuple(path.split(".")) if isinstance(path, str) else tuple(path)
-    top = parse_top(doc, [keys[0]])
-    return F.when(valid_document(doc, top), path_values(top, [keys])[keys])
-
-
-def json_path_present(doc: Column, path: str | Sequence[str]) -> Column:
-    """True when every key on the path exists (the leaf may be JSON null)."""
-    keys = tuple(path.split(".")) if isinstance(path, str) else tuple(path)
-    parent = keys[:-1]
-    leaf = keys[-1]
-    if parent:
-        top = parse_top(doc, [keys[0]])
-        node = path_values(top, [parent])[parent]
-        ok = valid_document(doc, top) & node.rlike(r"^\s*\{")
-    else:
-        node = doc
-        ok = valid_document(doc)
-    keys_here = F.json_object_keys(node)
-    return F.coalesce(ok & F.array_contains(keys_here, leaf), F.lit(False))
-
-
-def json_path_strict(doc: Column, path: str | Sequence[str]) -> Column:
-    """Text at a required path; raises an error naming the path when a
-    document cannot reach it. A JSON null at the path counts as present."""
-    name = path if isinstance(path, str) else ".".join(path)
-    return F.when(json_path_present(doc, path), json_path(doc, path)).otherwise(
-        F.raise_error(F.lit(f"required JSON path is missing: {name}"))
-    )
-
-
-def json_path_default(doc: Column, path: str | Sequence[str], default: object = None) -> Column:
-    """Text at a path, or ``default`` where the path cannot be reached. An
-    explicit JSON null stays null."""
-    return F.when(json_path_present(doc, path), json_path(doc, path)).otherwise(
-        F.lit(default).cast("string")
-    )
-
-
-def json_project(doc: Column, spec: Sequence[Field]) -> Column:
-    """Project a document onto a spec as a struct of uncast text; null when
-    the document is null or invalid."""
-    valid, cols = decode_fields(doc, spec, typed=False)
-    return F.when(valid, F.struct(*[cols[f.name].alias(f.name) for f in spec]))
-
-
 def record_field(record: Column, name: str, names: Sequence[str]) -> Column:
     """Named field of a decoded record struct, or null when it has no such
     field."""
@@ -236,8 +160,3 @@ def record_field(record: Column, name: str, names: Sequence[str]) -> Column:
 
 def spec_columns(spec: Sequence[Field]) -> list[str]:
     return [f.name for f in spec]
-
-
-def spec_from_mapping(mapping: Mapping[str, tuple[str, str]]) -> tuple[Field, ...]:
-    """Build a spec from ``{name: (dotted path, kind)}``."""
-    return tuple(field(name, path, kind) for name, (path, kind) in mapping.items())

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import json as J
+from ledgerlens.operators.nested import allow_duplicate_keys
 
 # Fields the ledger analyses read beyond the transaction spec.
 LEDGER_SPEC: tuple[J.Field, ...] = J.TRANSACTION_SPEC + (J.field("customer_id", "customer_id"),)
@@ -38,7 +39,7 @@ def decode_documents(df: DataFrame, spec: Sequence[J.Field], doc_col: str = "dat
     is kept under that name.
     """
     parsed = "__parsed__"
-    staged = parse_once(df, J.parse_top(F.col(doc_col), [f.path[0] for f in spec]), parsed)
+    staged = parse_once(df, J.parse_top(F.col(doc_col), [f.path for f in spec]), parsed)
     valid = J.valid_document(F.col(doc_col), F.col(parsed))
     raw = J.path_values(F.col(parsed), [f.path for f in spec])
     cols = {f.name: F.when(valid, J.coerce(raw[f.path], f.kind)) for f in spec}
@@ -91,7 +92,7 @@ def project_documents(df: DataFrame, spec: Sequence[J.Field], doc_col: str = "da
     """Add ``out_col``: the document projected on the spec as a struct of
     uncast text, null for a null or invalid document. Parsed once."""
     parsed = "__parsed__"
-    staged = parse_once(df, J.parse_top(F.col(doc_col), [f.path[0] for f in spec]), parsed)
+    staged = parse_once(df, J.parse_top(F.col(doc_col), [f.path for f in spec]), parsed)
     valid = J.valid_document(F.col(doc_col), F.col(parsed))
     raw = J.path_values(F.col(parsed), [f.path for f in spec])
     record = F.when(valid, F.struct(*[raw[f.path].alias(f.name) for f in spec]))
@@ -102,15 +103,16 @@ def read_path(df: DataFrame, path: str | Sequence[str], doc_col: str = "data", o
               present_col: str | None = None) -> DataFrame:
     """Add the text at a key path (null when unreachable or JSON null) and,
     with ``present_col``, whether every key on the path exists."""
+    allow_duplicate_keys(df.sparkSession)
     keys = tuple(path.split(".")) if isinstance(path, str) else tuple(path)
     parsed = "__parsed__"
-    staged = parse_once(df, J.parse_top(F.col(doc_col), [keys[0]]), parsed)
+    staged = parse_once(df, J.parse_top(F.col(doc_col), [keys]), parsed)
     valid = J.valid_document(F.col(doc_col), F.col(parsed))
-    wanted = [keys] + ([keys[:-1]] if len(keys) > 1 else [])
-    raw = J.path_values(F.col(parsed), wanted)
-    cols = {out_col: F.when(valid, raw[keys])}
+    cols = {out_col: F.when(valid, J.path_values(F.col(parsed), [keys])[keys])}
     if present_col:
-        parent = raw[keys[:-1]] if len(keys) > 1 else F.col(doc_col)
-        has_leaf = F.array_contains(F.json_object_keys(parent), keys[-1])
-        cols[present_col] = F.coalesce(valid & parent.rlike(r"^\s*\{") & has_leaf, F.lit(False))
+        parent = F.try_parse_json(doc_col)
+        for key in keys[:-1]:
+            parent = F.try_element_at(F.try_variant_get(parent, "$", "map<string,variant>"), F.lit(key))
+        here = F.map_contains_key(F.try_variant_get(parent, "$", "map<string,variant>"), keys[-1])
+        cols[present_col] = F.coalesce(valid & here, F.lit(False))
     return staged.withColumns(cols).drop(parsed)

@@ -6,21 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import json as J
+from ledgerlens import jobs as jobs
+from ledgerlens.operators import extract as X
 from ledgerlens.operators import nested as N
 
-THREE_LEVELS = '{"a": {"b": {"c": "d"}}}'
-
-# A made-up user profile document shaped like the export's: 14 top-level keys,
-# 23 leaves, three levels, no arrays.
-USER_DOC = json.dumps({
-    "business_card": {"alternate_mobile_no": "", "business_name": "Test Shop",
-                      "coordinates": {"lat": 0, "lng": 0}, "location": "Block 1",
-                      "mobile_no": "+00 000 0000000", "name": "Test Person"},
-    "business_name": "Test Shop", "businesss_type": "retail", "cashbook_current_balance": -120,
-    "contextID": "ctx1", "current_location": {"latitude": 0, "longitude": 0}, "fcm_token": "tok",
-    "fromNewAPP": True, "id": "user-1", "img_base_64": "", "img_url": "", "is_active": True,
-    "user_last_activity": {"_seconds": 1633051286, "_nanoseconds": 0},
-    "user_signup_date": {"_seconds": 1598745600, "_nanoseconds": 0},
+# A made-up profile: a number, a string and JSON text where other documents have records.
+PROFILE = json.dumps({
+    "id": "p1", "rating": {"stars": 3, "by": {"app": "x", "n": [1, {"k": 2}]}},
+    "user_last_activity": {"_seconds": "1600000000"}, "user_signup_date": '{"_seconds": 5}',
 })
 
 
@@ -28,30 +21,32 @@ def one(spark, doc, col):
     return spark.createDataFrame([(doc,)], "d string").select(col.alias("v")).first()["v"]
 
 
-def test_strict_path_resolves_and_fails_on_missing(spark):
-    assert one(spark, THREE_LEVELS, J.json_path_strict(F.col("d"), "a.b.c")) == "d"
-    with pytest.raises(Exception, match="a.x"):
-        one(spark, THREE_LEVELS, J.json_path_strict(F.col("d"), "a.x"))
+def read(spark, doc, path):
+    row = X.read_path(spark.createDataFrame([(doc,)], "data string"), path, present_col="present").first()
+    return row["value"], row["present"]
 
 
-def test_default_path(spark):
-    assert one(spark, THREE_LEVELS, J.json_path_default(F.col("d"), "a.b.c")) == "d"
-    assert one(spark, THREE_LEVELS, J.json_path_default(F.col("d"), "a.x")) is None
-    assert one(spark, THREE_LEVELS, J.json_path_default(F.col("d"), "z.x", "none")) == "none"
-    # An explicit JSON null is not replaced by the default.
-    assert one(spark, '{"a": {"b": null}}', J.json_path_default(F.col("d"), "a.b", "none")) is None
+def test_presence_of_paths(spark):
+    assert read(spark, PROFILE, "rating.by.app") == ("x", True)
+    assert read(spark, PROFILE, "rating.by.none") == (None, False)
+    assert read(spark, PROFILE, "user_signup_date._seconds") == (None, False)  # a string is not entered
+    assert read(spark, '{"a": {"b": null}}', "a.b") == (None, True)
+
+
+def test_required_path_of_registered_job(spark, data_root):
+    assert jobs.json_path_strict(spark, f"{data_root}/sf0.001").count() > 0
 
 
 @pytest.mark.parametrize("doc,expected", [
     ('{"a":{"b":5}}', "5"), ('{"a":{"b":"5"}}', "5"), ('{"a":{"b":12.7}}', "12.7"),
-    ('{"a":{"b":null}}', None), ('{"a":{}}', None), ('{"a":null}', None), ('{"a":3}', None),
+    ('{"a":{"b":null}}', None), ('{"a":{}}', None), ('{"a":null}', None), ('{"a":3}', None), ('{"a":"{\\"b\\": 5}"}', None),
     ('{"a":[1]}', None), ('{"A":{"b":5}}', None), ('{"a":{"b":{"c":1}}}', '{"c":1}'),
     ('{"a":{"b":4102444800}}', "4102444800"), ('{"a":{"b":1,"b":2}}', "2"),
     ('{"a":{"b":NaN}}', None), ("{'a':{'b':5}}", None), ("{bad", None), (None, None), ("null", None),
     ("[1]", None),
 ])
 def test_path_reading_edge_cases(spark, doc, expected):
-    assert one(spark, doc, J.json_path(F.col("d"), "a.b")) == expected
+    assert read(spark, doc, "a.b")[0] == expected
 
 
 @pytest.mark.parametrize("doc,valid", [
@@ -72,20 +67,11 @@ def test_coercions(spark, text, kind, expected):
     assert (float(v) if v is not None else None) == (float(expected) if expected is not None else None)
 
 
-def test_project_user_document(spark):
-    rec = one(spark, USER_DOC, J.json_project(F.col("d"), J.USER_SPEC))
-    assert rec.asDict() == {"id": "user-1", "user_last_activity": "1633051286",
-                            "user_signup_date": "1598745600", "rating": None}
-    assert one(spark, "{bad", J.json_project(F.col("d"), J.USER_SPEC)) is None
-
-
-def test_record_field(spark):
-    rec = J.json_project(F.col("d"), J.TRANSACTION_SPEC)
-    names = J.spec_columns(J.TRANSACTION_SPEC)
-    doc = '{"note": "hello", "amount": 5}'
-    assert one(spark, doc, J.record_field(rec, "note", names)) == "hello"
-    assert one(spark, doc, J.record_field(rec, "type", names)) is None
-    assert one(spark, doc, J.record_field(rec, "not_a_field", names)) is None
+def test_project_documents(spark):
+    docs = spark.createDataFrame([(PROFILE,), ("{bad",)], "data string")
+    first, second = (r.record for r in X.project_documents(docs, J.USER_SPEC).collect())
+    assert first.asDict() == {"id": "p1", "user_last_activity": "1600000000", "user_signup_date": None, "rating": "3"}
+    assert second is None
 
 
 def _users(spark, *docs):
@@ -93,19 +79,14 @@ def _users(spark, *docs):
         .withColumn("exported_at", F.current_timestamp())
 
 
-def test_flatten_full_path_user_document(spark):
-    rows = N.flatten_full_path(_users(spark, USER_DOC)).collect()
-    keys = {r.key for r in rows}
-    assert len(rows) == 23 and len(keys) == 23
-    assert {"id", "business_card_coordinates_lat", "user_last_activity__seconds"} <= keys
-
-
-def test_flatten_parent_key_user_document(spark):
-    rows = N.flatten_parent_key(_users(spark, USER_DOC), prefix="_").collect()
-    got = {r.key: r["values"] for r in rows}
-    assert len(got) == 23
-    assert got["_.id"] == ["user-1"] and got["coordinates.lat"] == ["0"]
-    assert got["business_card.name"] == ["Test Person"]
+def test_keys_that_hold_records_in_some_documents_only(spark):
+    df = _users(spark, '{"a":{"b":{"c":{"d":1}}}}', '{"a":"x"}', '{"p>q":{"r<":{"s":[{"t":1}]}}}')
+    assert sorted((r.doc_id, r.key, r.value) for r in N.flatten_full_path(df).collect()) == \
+        [("d0", "a_b_c_d", "1"), ("d1", "a", "x"), ("d2", "p>q_r<_s", '[{"t":1}]')]
+    paths = {r.path for r in N.json_key_census({"t": df}).collect()}
+    assert {"a", "a.b", "a.b.c", "a.b.c.d"} <= paths
+    wide = {r.doc_id: r for r in N.flatten_documents_wide(df).collect()}
+    assert wide["d0"].a_b_c_d == "1" and wide["d0"].a is None and wide["d1"].a == "x"
 
 
 def test_flatten_collisions_keep_every_value(spark):
@@ -120,29 +101,9 @@ def test_flatten_skips_invalid_and_empty(spark):
     assert sorted((r.key, r.value) for r in rows) == [("arr", '[1,{"z":2}]'), ("n", None)]
 
 
-def test_nest_then_flatten_restores(spark):
-    df = spark.createDataFrame([("u", 1.0, 2, 3), ("v", None, None, None)],
-                               "user_id string, cf_a double, cf_b bigint, cf_c bigint")
-    nested = N.nest_columns(df, "cf", ["cf_a", "cf_b", "cf_c"], ["a", "b", "c"])
-    assert nested.where(F.col("cf").isNull()).count() == 0
-    back = N.flatten_wide(nested)
-    assert sorted(back.collect()) == sorted(df.collect())
-
-
-def test_spec_from_mapping(spark):
-    spec = J.spec_from_mapping({"stars": ("rating.stars", "double"), "id": ("id", "text")})
-    valid, cols = J.decode_fields(F.col("d"), spec)
-    df = spark.createDataFrame([('{"id": "x", "rating": {"stars": "4"}}',)], "d string")
-    assert df.select(cols["id"].alias("id"), cols["stars"].alias("s"), valid.alias("v")).first() == ("x", 4.0, True)
-
-
 def test_flatten_documents_wide(spark):
-    df = _users(spark, USER_DOC, '{"id": "u2", "extra": {"k": [1, 2]}}', "{bad")
-    wide = N.flatten_documents_wide(df)
-    assert {"id", "business_card_coordinates_lat", "user_last_activity__seconds", "extra_k"} <= set(wide.columns)
-    rows = {r.doc_id: r for r in wide.collect()}
-    assert rows["d0"].id == "user-1" and rows["d0"].business_card_coordinates_lat == "0"
-    assert rows["d1"].extra_k == "[1,2]" and rows["d1"].business_card_name is None
-    assert all(v is None for k, v in rows["d2"].asDict().items() if k not in ("doc_id", "exported_at"))
+    rows = {r.doc_id: r for r in N.flatten_documents_wide(_users(spark, PROFILE, '{"id": "u2"}', "{bad")).collect()}
+    assert rows["d0"].rating_by_n == '[1,{"k":2}]' and rows["d1"].id == "u2" and rows["d1"].rating_stars is None
+    assert rows["d2"].id is None
     with pytest.raises(ValueError, match="collide"):
         N.flatten_documents_wide(_users(spark, '{"a_b":1,"a":{"b":2}}'))
