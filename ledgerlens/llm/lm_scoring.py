@@ -4,8 +4,9 @@ One pass over the training texts counts words and short runs of bytes, which
 are summed by key across the cluster. The most frequent byte contexts become a
 context-tree model (see ``context_tree``) whose tables have a fixed size and go
 to every task. Word counts for the baseline grow with the corpus and stay
-distributed: a fixed number of the most frequent words is sent to every task,
-which settles most words in place, and only the rarer ones are joined.
+distributed: words above a fixed frequency, whose number is bounded by it, are
+sent to every task, which settles most words in place, and only the rarer ones
+are joined.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from ledgerlens.llm import words as W
 from ledgerlens.sources import sinks
 
 MOST_CONTEXTS = 1 << 14
-COMMON_WORDS = 1 << 18
+COMMON_WORDS = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -88,7 +89,8 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
     words, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens = words + texts
     floor = float(tokens + distinct + (texts > 0) + 1)  # the end is a distinct token too
-    common = vocabulary.orderBy(F.desc("n"), "key").limit(common_words).toArrow().sort_by("key")
+    # Fewer than common_words words can each make up more than one in common_words tokens.
+    common = vocabulary.where(F.col("n") * common_words > tokens).toArrow().sort_by("key")
     model = spark.sparkContext.broadcast((tree, common["key"].to_numpy(), common["n"].to_numpy()))
 
     def log_share(n: np.ndarray) -> np.ndarray:
