@@ -125,7 +125,7 @@ def fit(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, count: np.ndar
             grown = np.arange(levels[d + 1], levels[d + 2])
             start = find(np.full(len(grown), d), number[grown] >> 8)
             moves[start[start >= 0], number[grown[start >= 0]] & 255] = grown[start >= 0]
-    return ContextTree(costs.ravel(), moves.ravel())
+    return ContextTree(costs.ravel(), moves.ravel().astype(np.min_scalar_type(n)))
 
 
 def edged(data: np.ndarray, offsets: np.ndarray, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +154,7 @@ def score(tree: ContextTree, data: np.ndarray, offsets: np.ndarray, depth: int =
         place = state * 256 + byte
         if t >= depth:
             costs[t - depth] = tree.costs[place]
-        state = tree.moves[place]
+        state = tree.moves[place].astype(np.int64)
     total = np.concatenate([[0.0], np.cumsum(costs.T.ravel(), dtype=np.float64)])
     ends = starts + np.diff(offsets) + 1
     return total[ends - depth] - total[starts - depth]

@@ -23,7 +23,7 @@ from ledgerlens.llm import context_tree as T
 from ledgerlens.llm import words as W
 from ledgerlens.sources import sinks
 
-MOST_CONTEXTS = 1 << 16
+MOST_CONTEXTS = 1 << 15
 COMMON_WORDS = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
