@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-DEPTH = 6
+DEPTH = 5
 #: Stands before the start and at the end of every text; it never occurs in UTF-8.
 EDGE = 0xFF
 

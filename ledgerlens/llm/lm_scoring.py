@@ -25,6 +25,8 @@ from ledgerlens.sources import sinks
 
 MOST_CONTEXTS = 1 << 15
 COMMON_WORDS = 1 << 20
+#: Text that a task works on at a time, which bounds its memory.
+SLICE_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -34,7 +36,7 @@ _BYTES, _WORDS = 0, 1
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(kind, key, n)``: runs of ``DEPTH + 1`` bytes ending in each byte or text end, and hashed words."""
     for batch in batches:
-        for part in W.text_slices(batch):
+        for part in W.text_slices(batch, max_bytes=SLICE_BYTES):
             data, offsets = W.text_bytes(part["text"])
             data = _LOWER[data]
             words = W.hash_words(data, W.find_words(data, offsets)).view(np.int64)
@@ -99,7 +101,7 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, keys, n = model.value
         for batch in batches:
-            for part in W.text_slices(batch):
+            for part in W.text_slices(batch, max_bytes=SLICE_BYTES):
                 data, offsets = W.text_bytes(part["text"])
                 data = _LOWER[data]
                 found = W.find_words(data, offsets)
