@@ -34,7 +34,7 @@ from ledgerlens.plans import backfill as B
 from ledgerlens.plans import pipeline as P
 from ledgerlens.sources import csv_drops as C
 from ledgerlens.sources import sinks
-from ledgerlens.sources.jdbc import jdbc_append, jdbc_options, jdbc_read
+from ledgerlens.sources.jdbc import jdbc_append, jdbc_read
 from ledgerlens.sources.tables import read_table
 
 AS_OF = D.DEFAULT_AS_OF
@@ -493,13 +493,10 @@ def etl_run(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=RUN_TS, url:
             table: str | None = None, user: str | None = None, password: str | None = None,
             driver: str | None = None) -> DataFrame:
     """Extract, build the features and append them to a relational table;
-    returns the rows this run appended. Without ``url`` the sink is an
-    in-process database, and without ``table`` a new table is created."""
-    table = table or P.new_table_name("user_features")
-    if not url:
-        P.quiet_embedded_database(spark, config.work_path(spark))
-    options = (jdbc_options(url, table, user=user, password=password, driver=driver) if url
-               else P.embedded_options(table, user=user, password=password))
+    returns the rows this run appended. Without ``url``, which a cluster
+    needs, the sink is an in-process database, and without ``table`` a new
+    table is created."""
+    options = P.sink_options(spark, url, table, user=user, password=password, driver=driver)
     return P.etl_run(spark, data_dir, config.fresh_work_path(spark, "etl_run"), options, as_of=as_of,
                      run_ts=run_ts)
 
@@ -510,11 +507,7 @@ def load_features_jdbc(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=R
     """Append the staged feature table to a relational table and read it back."""
     work = config.fresh_work_path(spark, "load_features_jdbc")
     staged = sinks.write_and_read(spark, user_features_frame(spark, data_dir, as_of, run_ts), f"{work}/features")
-    table = table or P.new_table_name("user_features")
-    if not url:
-        P.quiet_embedded_database(spark, config.work_path(spark))
-    options = (jdbc_options(url, table, user=user, password=password, driver=driver) if url
-               else P.embedded_options(table, user=user, password=password))
+    options = P.sink_options(spark, url, table, user=user, password=password, driver=driver)
     jdbc_append(staged, options)
     return jdbc_read(spark, options)
 

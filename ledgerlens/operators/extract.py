@@ -8,6 +8,7 @@ each document is parsed once and no Python runs per row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,12 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import json as J
 from ledgerlens.operators.nested import allow_duplicate_keys
 
-# Fields the ledger analyses read beyond the transaction spec.
-LEDGER_SPEC: tuple[J.Field, ...] = J.TRANSACTION_SPEC + (J.field("customer_id", "customer_id"),)
+# Fields the ledger analyses read: the transaction spec with amounts as
+# numbers, not rounded to cents, and the customer.
+LEDGER_SPEC: tuple[J.Field, ...] = (
+    *(replace(f, kind="double") if f.kind == "decimal" else f for f in J.TRANSACTION_SPEC),
+    J.field("customer_id", "customer_id"),
+)
 
 
 def parse_once(df: DataFrame, parse, name: str) -> DataFrame:
@@ -74,11 +79,7 @@ def ledger_entries(transactions: DataFrame, keep_doc: bool = False) -> DataFrame
     creation_timestamp, transaction_timestamp,
     customer_net_balance_after_transaction and ``valid_document``.
     """
-    out = decode_documents(transactions, LEDGER_SPEC, keep_doc=keep_doc, valid_col="valid_document")
-    return out.withColumns({
-        "amount": F.col("amount").cast("double"),
-        "customer_net_balance_after_transaction": F.col("customer_net_balance_after_transaction").cast("double"),
-    })
+    return decode_documents(transactions, LEDGER_SPEC, keep_doc=keep_doc, valid_col="valid_document")
 
 
 def entry_kind(type_col: str = "transaction_type"):

@@ -123,15 +123,21 @@ def transaction_type_mix(ledger: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("rows") / F.sum("rows").over(w))
 
 
+def _per_user(ledger: DataFrame) -> DataFrame:
+    """Rows, exact amount and creation range per known user id, so that joins
+    on users meet one row of each, however busy the user is."""
+    return ledger.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("amount").cast("decimal(18,2)")).alias("amount"),
+        F.min("creation_timestamp").alias("first_s"), F.max("creation_timestamp").alias("last_s"))
+
+
 def orphan_transactions(ledger: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Transactions of user ids unknown to the users export, per user id."""
-    rows = ledger.where(F.col("user_id").isNotNull()).join(
-        known_ids.select(F.col("id").alias("user_id")).distinct(), "user_id", "left_anti")
-    return rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("amount").cast("decimal(18,2)")).cast("double").alias("amount"),
-        D.epoch_to_timestamp(F.min("creation_timestamp")).alias("first_seen"),
-        D.epoch_to_timestamp(F.max("creation_timestamp")).alias("last_seen"))
+    unknown = _per_user(ledger).join(known_ids.select(F.col("id").alias("user_id")), "user_id", "left_anti")
+    return unknown.select(
+        "user_id", "rows", F.col("amount").cast("double").alias("amount"),
+        D.epoch_to_timestamp(F.col("first_s")).alias("first_seen"),
+        D.epoch_to_timestamp(F.col("last_s")).alias("last_seen"))
 
 
 def inactive_users(known_ids: DataFrame, ledger: DataFrame, as_of: dt.date | str | None = None,
@@ -278,11 +284,11 @@ def note_word_counts(current: DataFrame, doc_col: str = "data") -> DataFrame:
 
 
 def city_transaction_volume(ledger: DataFrame, first_city: DataFrame) -> DataFrame:
-    """Rows, amount and users per city of each user's first app event."""
-    rows = ledger.where(F.col("user_id").isNotNull()).join(first_city, "user_id", "left")
-    return rows.groupBy("city").agg(
-        F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("amount").cast("decimal(18,2)")).cast("double").alias("amount"))
+    """Rows, amount and users per city of each user's first app event;
+    ``first_city`` has one row per user."""
+    return _per_user(ledger).join(first_city, "user_id", "left").groupBy("city").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("rows").alias("rows"),
+        F.sum("amount").cast("double").alias("amount"))
 
 
 def customer_statements(current: DataFrame) -> DataFrame:

@@ -17,9 +17,7 @@ how a scheduled run or a restart after a stop consumes a backlog.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,35 +112,28 @@ def user_totals(spark: SparkSession, landing: str, target: str, checkpoint: str,
 # ---------------------------------------------------------------- de-duplication
 
 
-def _least_per_document(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep, per doc_id, the least row of this partition of a micro-batch by
-    (exported_at, data with null first, timestamp with null first). One
-    vectorised sort per partition; no call per document."""
-    chunks = [b for b in batches if len(b)]
-    if not chunks:
-        return
-    part = pd.concat(chunks, ignore_index=True)
-    order = part.assign(__data_null=part["data"].isna(), __data=part["data"].fillna(""),
-                        __ts_null=part["timestamp"].isna(), __ts=part["timestamp"].fillna(""))
-    order = order.sort_values(["doc_id", "exported_at", "__data_null", "__data", "__ts_null", "__ts"],
-                              ascending=[True, True, False, True, False, True], kind="mergesort")
-    yield part.loc[order.drop_duplicates("doc_id").index, ["doc_id", "timestamp", "data", "exported_at"]]
-
-
 def dedupe_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
                   max_files: int | None = None) -> None:
     """Pass each doc_id once, at its first arrival (least exported_at, then
-    least data text); later copies and versions are dropped.
+    least data text, nulls first); later copies and versions are dropped.
 
-    Rows are hash-partitioned by doc_id, so all rows of a document in a
-    micro-batch meet in one partition, where a vectorised sort keeps the
-    least. Across micro-batches the built-in ``dropDuplicates`` keeps the
-    seen doc_ids in the state store, so restarts never pass one twice.
+    Each micro-batch keeps the least row per doc_id, which is reduced before
+    the shuffle, and leaves out ids that earlier batches wrote. The target
+    itself, one folder per batch id, is the record of seen ids, so restarts
+    never pass one twice and a replayed batch rewrites its own folder.
     """
-    rows = parquet_stream(spark, landing, RAW_TRANSACTIONS, max_files)
-    least = rows.repartition("doc_id").mapInPandas(_least_per_document, RAW_TRANSACTIONS)
-    firsts = least.dropDuplicates(["doc_id"])
-    run_available(firsts.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        order = F.struct(F.col("exported_at").isNull().alias("undated"), "exported_at", "data", "timestamp")
+        firsts = batch.groupBy("doc_id").agg(F.min(order).alias("first"))
+        if _exists(spark, target):
+            seen = spark.read.schema("doc_id STRING, batch BIGINT").parquet(target) \
+                .where(F.col("batch") < batch_id).select(F.col("doc_id").alias("seen_id"))
+            firsts = firsts.join(seen, F.col("doc_id").eqNullSafe(F.col("seen_id")), "left_anti")
+        firsts.select("doc_id", "first.timestamp", "first.data", "first.exported_at") \
+            .write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
+
+    run_available(parquet_stream(spark, landing, RAW_TRANSACTIONS, max_files).writeStream.foreachBatch(write), checkpoint)
 
 
 # ---------------------------------------------------------------- watermarked daily volume
