@@ -143,8 +143,9 @@ def daily_volume(spark: SparkSession, landing: str, target: str, checkpoint: str
                  watermark: str = "2 days", max_files: int | None = None, rsd: float = 0.01) -> None:
     """Rows, amount and approximate users per UTC export day and kind, in
     tumbling one-day windows on exported_at. A row later than the watermark
-    (two days behind the latest export time seen) is dropped; each window is
-    written once, when the watermark passes its end."""
+    (two days behind the latest export time seen) is dropped. The versioned
+    target is updated after every micro-batch, so it also holds the days that
+    are still open."""
     rows = X.ledger_entries(parquet_stream(spark, landing, RAW_TRANSACTIONS, max_files))
     rows = rows.withColumn("kind", X.entry_kind()).withWatermark("exported_at", watermark)
     agg = rows.groupBy(F.window("exported_at", "1 day"), "kind").agg(
@@ -152,7 +153,11 @@ def daily_volume(spark: SparkSession, landing: str, target: str, checkpoint: str
         F.sum(F.col("amount").cast("decimal(18,2)")).cast("double").alias("amount"),
         F.approx_count_distinct("user_id", rsd).alias("users"))
     out = agg.select(F.to_date(F.col("window.start")).alias("day"), "kind", "rows", "amount", "users")
-    run_available(out.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        T.upsert_version(spark, target, batch, ["day", "kind"], batch_id)
+
+    run_available(out.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
 # ---------------------------------------------------------------- incremental features
