@@ -3,7 +3,10 @@
 Every source is laid out as one stream of words in a pseudorandom order of its
 documents and cut into blocks of a fixed number of words. The mix draws blocks:
 
-* A source gets as many *slots* as bring it to its target. Each slot picks
+* A source gets as many *slots* as bring it to its target; the last one takes
+  only the words that are still missing, from the start of its block. Blocks
+  of a source have one length, so that small sources have no tiny last block.
+  Each slot picks
   its output shard at random, so the counts of the sources in a shard are a
   multinomial draw, while the totals stay at the targets.
 * Slot j of a source reads block ``permutation(j mod blocks)``, with another
@@ -81,18 +84,24 @@ def draw_mix(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORD
     the drawn block, ``row``, ``start`` and ``length`` the words of it that are
     from one document. ``shard`` numbers the output files of the mix.
     """
-    numbers = targets.select(F.col("source").alias("name"), F.col("number").alias("source_number"))
+    size = F.col("source_size")
+    targets = targets.where("source_size > 0").withColumn("block_words", F.ceil(size / F.ceil(size / block_words)))
+    numbers = targets.select(F.col("source").alias("name"), F.col("number").alias("source_number"), "block_words")
     placed = sized.where("size > 0").join(numbers, F.col("source").eqNullSafe(F.col("name"))) \
-        .select("row", "source_number", "size", F.xxhash64(F.lit(seed), "row").bitwiseAND(0xFFFFFFFF).alias("place"))
+        .select("row", "source_number", "block_words", "size", F.xxhash64(F.lit(seed), "row").bitwiseAND(0xFFFFFFFF).alias("place"))
     placed = running_sum(placed, ["source_number"], ["place", "row"], F.shiftright("place", 20), "size", "end")
-    begin = F.col("end") - F.col("size")
-    passages = placed.withColumn("block", F.explode(F.sequence(F.floor(begin / block_words), F.floor((F.col("end") - 1) / block_words)))) \
-        .withColumn("from", F.greatest(begin, F.col("block") * block_words)) \
-        .withColumn("to", F.least("end", (F.col("block") + 1) * block_words)) \
-        .select("source_number", "block", "row", (F.col("from") - begin).alias("start"), (F.col("to") - F.col("from")).alias("length"))
-
-    drawn = targets.where("source_size > 0").withColumn("blocks", F.ceil(F.col("source_size") / block_words)) \
-        .withColumn("slots", F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("bigint"))
+    begin, words = F.col("end") - F.col("size"), F.col("block_words")
+    passages = placed.withColumn("block", F.explode(F.sequence(F.floor(begin / words), F.floor((F.col("end") - 1) / words)))) \
+        .withColumn("from", F.greatest(begin, F.col("block") * words)) \
+        .withColumn("to", F.least("end", (F.col("block") + 1) * words)) \
+        .select("source_number", "block", "row", (F.col("from") - begin).alias("start"), (F.col("to") - F.col("from")).alias("length"),
+                (F.col("from") - F.col("block") * words).alias("before"))
+
+    # Whole passes over the source, then blocks for the words that are left.
+    wanted = F.round("target").cast("bigint")
+    drawn = targets.withColumn("blocks", F.ceil(size / words)).withColumn("rest", wanted % size) \
+        .withColumn("slots", F.floor(wanted / size) * F.col("blocks") + F.ceil(F.col("rest") / words)) \
+        .withColumn("last_words", F.when(F.col("rest") > 0, (F.col("rest") - 1) % words + 1).otherwise(words))
     shards = F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / shard_blocks))
     chunk = F.col("chunk") * _SLOTS_PER_ROW
     slots = drawn.withColumn("shards", shards).where("slots > 0") \
@@ -100,10 +109,12 @@ def draw_mix(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORD
         .repartition("number", "chunk") \
         .withColumn("slot", F.explode(F.sequence(chunk, F.least(chunk + _SLOTS_PER_ROW, F.col("slots")) - 1))) \
         .select(F.col("number").alias("source_number"), "slot",
+                F.when(F.col("slot") == F.col("slots") - 1, F.col("last_words")).otherwise(words).alias("most"),
                 F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), "number", "slot"), F.col("shards")).alias("shard"),
                 permuted(F.pmod("slot", "blocks"), F.col("blocks"), F.lit(seed), F.col("number"),
                          F.floor(F.col("slot") / F.col("blocks"))).alias("block"))
-    return slots.join(passages, ["source_number", "block"]).select("shard", "source_number", "slot", "row", "start", "length")
+    return slots.join(passages, ["source_number", "block"]).where("before < most") \
+        .select("shard", "source_number", "slot", "row", "start", F.least("length", F.col("most") - F.col("before")).alias("length"))
 
 
 def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",

@@ -46,6 +46,14 @@ def test_mix_meets_targets_and_takes_no_document_too_often(spark):
     assert {(r.doc_id, r.taken) for r in M.mix_report(docs).collect()} == {(r.doc_id, r.taken) for r in rows}
 
 
+def test_small_sources_meet_their_targets(spark):
+    texts = [prose(i, 40 + 9 * i) for i in range(60)]
+    rows = M.mix_report(documents(spark, texts, sources=[f"s{i:02}" for i in range(60)])).collect()
+    assert len(rows) == 60
+    for r in rows:
+        assert abs(r.taken - r.target) <= 4, r
+
+
 def test_permutation(spark):
     rows = spark.range(1000).withColumn("size", F.lit(1000))
     got = [r.p for r in rows.select(M.permuted(F.col("id"), F.col("size"), F.lit(3)).alias("p")).collect()]
