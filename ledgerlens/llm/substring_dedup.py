@@ -11,7 +11,7 @@ anchors at equal places, so repeats are found in three steps:
    of copied passages, and copies collapse before the shuffle.
 2. **Extend.** Where an anchor is surrounded by different stretches, at the
    ends of a copied passage or around an edit, each distinct stretch is
-   extended word by word to both sides: its windows are compared with those
+   extended, in the document of the smallest id that has it, word by word to both sides: its windows are compared with those
    of the other stretches at the anchor.
 3. **Keep maximal repeats.** Repeating windows that overlap or touch merge
    into maximal repeats, which are then cut out of the text.
@@ -138,12 +138,15 @@ def repeats(keyed: DataFrame, window: int, anchor_words: int) -> DataFrame:
     distinct = stretches.groupBy("anchor", "stretch").agg(one.alias("one"), F.count(F.lit(1)).alias("n"))
     distinct = sinks.write_and_read(spark, distinct.select("anchor", "stretch", "n", "one.id", "one.key", "one.starts", "one.windows"),
                                     f"{folder}/distinct")
-    copied = distinct.where("n > 1").select("anchor", "stretch", F.col("id").alias("first_id"))
-    whole = stretches.join(copied, ["anchor", "stretch"]).where(_before("first_id", "id")) \
-        .select("id", "key", F.explode("starts").alias("start"), "windows")
+    copied = distinct.where("n > 1").select("anchor", "stretch", F.col("id").alias("first_id"), F.col("key").alias("first_key"))
+    copies = stretches.join(copied, ["anchor", "stretch"]).where(_before("first_id", "id") | (F.col("key") != F.col("first_key")))
+    copies = sinks.write_and_read(spark, copies, f"{folder}/copies")
+    whole = copies.where(_before("first_id", "id")).select("id", "key", F.explode("starts").alias("start"), "windows")
+    # Other texts under the smallest id keep the stretch as a whole, so they are extended too.
+    tied = copies.where(F.col("id").eqNullSafe(F.col("first_id"))).select("anchor", "stretch", "id", "key", "starts", "windows")
 
     several = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    chosen = distinct.join(several, "anchor").withColumn("start", F.explode("starts")).groupBy("id", "key") \
+    chosen = distinct.drop("n").unionByName(tied).join(several, "anchor").withColumn("start", F.explode("starts")).groupBy("id", "key") \
         .agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("chosen"))
     windows = keyed.join(chosen, _same_row(keyed, chosen)).select(keyed["id"], keyed["key"], "text", "chosen") \
         .mapInArrow(extend, f"id {kind}, key bigint, anchor bigint, whole bigint, start int")

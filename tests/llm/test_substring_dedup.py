@@ -35,3 +35,11 @@ def test_null_ids_come_last_and_rows_of_one_id_keep_their_words(spark):
     got = S.remove_repeats(documents(spark, [text, text, text, text + "more"], ids=[None, 4, 4, 4])).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 60), (4, 0), (4, 0), (4, 0)]
     assert S.remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_different_texts_of_one_id_lose_what_an_earlier_document_has(spark):
+    passage, shared = prose(1, 70), prose(2, 70)
+    texts = [passage + prose(3, 60), passage + shared + prose(4, 60), passage + shared + prose(5, 60)]
+    for later in (None, 7):
+        got = S.remove_repeats(documents(spark, texts, ids=[1, later, later])).collect()
+        assert sorted(r.n_removed for r in got) == [0, 70, 70]
