@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from ledgerlens import config
 from ledgerlens.llm import words as W
 from ledgerlens.operators import graph
+from ledgerlens.sources import sinks
 
 MAX_BITS = 3
 SHINGLE_WORDS = 3
@@ -199,11 +200,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicate group, with all their columns.
+    """One row of ``docs`` per near-duplicate group, that of the smallest id, with all its columns.
 
-    Rows without an id are kept only when their whole group has none.
+    Null ids count as larger than all others. Of several rows with the smallest id, one stays.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words)
-    dropped = found.where(F.col("component_id").isNotNull() & ~F.col(id_col).eqNullSafe(F.col("component_id"))) \
-        .select(F.col(id_col).alias("__dropped__")).distinct()
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["__dropped__"]), "left_anti")
+    spark = docs.sparkSession
+    # Row numbers depend on how a table is split, so they are written down before they are used twice.
+    rows = sinks.write_and_read(spark, docs.withColumn("__row", F.monotonically_increasing_id()), config.fresh_work_path(spark, "numbered_rows"))
+    place = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
+    found = near_duplicates(rows.select(place.alias("place"), text_col), "place", text_col, shingle_words)
+    dropped = found.where(F.col("place.row") != F.col("component_id.row")).select(F.col("place.row").alias("__row"))
+    return rows.join(dropped, "__row", "left_anti").select(*docs.columns)

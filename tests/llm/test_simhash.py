@@ -70,5 +70,12 @@ def test_one_document_of_each_group_stays_with_all_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 9]
 
 
+def test_one_row_stays_where_ids_are_missing_or_repeated(spark):
+    near = prose(3, 900)
+    texts = [near, near.replace("w1 ", "w2 ", 1), near, prose(1, 300), prose(1, 300), prose(2, 300)]
+    kept = simhash.keep_one_per_group(documents(spark, texts, ids=[None, None, None, 4, 4, 4])).collect()
+    assert sorted((r.doc_id or 0, r.text == texts[5]) for r in kept) == [(0, False), (4, False), (4, True)]
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
