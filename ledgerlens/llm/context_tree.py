@@ -1,4 +1,4 @@
-"""Context-tree weighting over bytes, as tables that score many texts at once.
+"""Context-tree weighting over bytes, for counts that are spread over a cluster.
 
 A byte is predicted bit by bit: the bits before it in the same byte lead
 through a binary tree of 255 nodes. For every context of up to ``DEPTH``
@@ -8,9 +8,16 @@ a node gives half its weight to its own estimate and half to the product of
 its longer contexts, and the posterior of that choice, given the training
 data, is what predicts new text.
 
-The contexts of a model are the most frequent ones, up to a fixed number, so
-its tables have a fixed size. What is known of rarer contexts is pooled at the
-longest kept context they end in.
+Every context that occurs is part of the model. Its input are *runs*, numbers
+made of the ``DEPTH`` bytes before a byte, the newest highest, and the byte
+itself. Runs that agree in the newest ``GROUP`` bytes of context are a group.
+Three steps give the cost of every run:
+
+1. ``summaries`` sums up whole groups, which can be in different tasks.
+2. ``fit_top`` weighs the contexts shorter than a group's. There are at most
+   256 to the power of ``GROUP - 1`` of the longest of them.
+3. ``costs`` goes through the groups again and carries the weights on to the
+   longest contexts.
 """
 
 from __future__ import annotations
@@ -19,19 +26,29 @@ from typing import NamedTuple
 
 import numpy as np
 
-DEPTH = 5
+DEPTH = 6
+GROUP = 3
 #: Stands before the start and at the end of every text; it never occurs in UTF-8.
 EDGE = 0xFF
 
 
-class ContextTree(NamedTuple):
-    """``costs[s * 256 + byte]`` is the log10 probability of a byte in state s; ``moves`` has the state after it.
+class Nodes(NamedTuple):
+    """Bit tree nodes in contexts of one length, sorted by key: the node's number, then the context, newest byte first."""
+
+    keys: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    #: The log probability of all bits seen there, and how much of it is due to the node's own estimate.
+    weighted: np.ndarray
+    own: np.ndarray
+
 
-    A state is the longest kept context that ends at a place in the text; state 0 is the empty one.
-    """
+class Top(NamedTuple):
+    """For nodes in contexts of ``GROUP - 1`` bytes: the weight left for longer contexts and the chance of a 1 mixed so far."""
 
-    costs: np.ndarray
-    moves: np.ndarray
+    keys: np.ndarray
+    left: np.ndarray
+    mixed: np.ndarray
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -44,117 +61,86 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + series - np.log(product)
 
 
-def _node_counts(bytes_seen: np.ndarray) -> np.ndarray:
-    """Counts of a byte histogram at every node of the bit tree; node v has the children 2v and 2v + 1."""
-    counts = np.zeros((len(bytes_seen), 512))
-    counts[:, 256:] = bytes_seen
-    for v in (128, 64, 32, 16, 8, 4, 2, 1):
-        counts[:, v : 2 * v] = counts[:, 2 * v : 4 * v : 2] + counts[:, 2 * v + 1 : 4 * v : 2]
-    return counts
-
-
-def _estimates(bytes_seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per context and node: the log probability of all bits seen there, and the chance of a 1 next."""
-    counts = _node_counts(bytes_seen)
-    zeros, ones = counts[:, 0:512:2], counts[:, 1:512:2]
-    block = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
-    return block, (ones + 0.5) / (zeros + ones + 1)
-
-
-def fit(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, count: np.ndarray, max_depth: int = DEPTH) -> ContextTree:
-    """Build the tables from how often each byte followed each kept context.
-
-    A context is a number: its bytes in text order, the newest lowest. The
-    empty context (depth 0, number 0) is always part of the model.
-    """
-    key = (depth.astype(np.int64) << 48) | context
-    keys = np.unique(np.append(key, 0))
-    levels = np.searchsorted(keys >> 48, np.arange(max_depth + 2))
-    n = len(keys)
-    seen = np.zeros((n, 256))
-    np.add.at(seen, (np.searchsorted(keys, key), byte), count)
-    level, number = keys >> 48, keys & ((1 << 48) - 1)
-
-    def find(wanted_level: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """States of contexts, -1 where they are not kept."""
-        place = np.minimum(np.searchsorted(keys, (wanted_level << 48) | wanted), n - 1)
-        return np.where(keys[place] == ((wanted_level << 48) | wanted), place, -1)
-
-    # The context without its oldest byte. Frequent contexts have frequent shorter ones, so it is kept too.
-    shorter = find(np.maximum(level - 1, 0), number & ((1 << (8 * np.maximum(level - 1, 0))) - 1))
-    shorter = np.maximum(shorter, 0)
-
-    # From long to short contexts: the weight of a node's own estimate against that of its longer contexts.
-    pooled, longer = seen.copy(), np.zeros((n, 256))
-    np.subtract.at(pooled, shorter[1:], seen[1:])
-    has_longer = np.bincount(shorter[1:], minlength=n) > 0
-    own = np.ones((n, 256), dtype=np.float32)
-    for d in range(max_depth, -1, -1):
-        for a in range(levels[d], levels[d + 1], 2048):
-            rows = np.arange(a, min(a + 2048, levels[d + 1]))
-            block, _ = _estimates(seen[rows])
-            rest, _ = _estimates(np.maximum(pooled[rows], 0))
-            split = longer[rows] + rest
-            weighted = np.where(has_longer[rows, None], np.logaddexp(block, split) - np.log(2), block)
-            own[rows] = np.where(has_longer[rows, None], np.exp(block - np.log(2) - weighted), 1)
-            if d:
-                np.add.at(longer, shorter[rows], weighted)
-    del longer
-
-    # From short to long contexts: the mixed chance of a 1 at every node, then the cost of every byte.
-    costs, left, mixed = (np.zeros((n, 256), dtype=np.float32) for _ in range(3))
-    moves = np.zeros((n, 256), dtype=np.int32)
-    for d in range(max_depth + 1):
-        for a in range(levels[d], levels[d + 1], 2048):
-            rows = np.arange(a, min(a + 2048, levels[d + 1]))
-            _, chance = _estimates(seen[rows])
-            _, rest = _estimates(np.maximum(pooled[rows], 0))
-            reached = left[shorter[rows]] if d else np.ones((1, 256), dtype=np.float32)
-            so_far = (mixed[shorter[rows]] if d else 0) + reached * own[rows] * chance
-            left[rows], mixed[rows] = reached * (1 - own[rows]), so_far
-            one = np.clip(so_far + left[rows] * rest, 1e-9, 1 - 1e-9)
-            cost = np.zeros((len(rows), 512))
-            for v in (1, 2, 4, 8, 16, 32, 64, 128):
-                cost[:, 2 * v : 4 * v : 2] = cost[:, v : 2 * v] + np.log10(1 - one[:, v : 2 * v])
-                cost[:, 2 * v + 1 : 4 * v : 2] = cost[:, v : 2 * v] + np.log10(one[:, v : 2 * v])
-            costs[rows] = cost[:, 256:]
-        rows = np.arange(levels[d], levels[d + 1])
-        if d:
-            moves[rows] = moves[shorter[rows]]
-        if d < max_depth:
-            grown = np.arange(levels[d + 1], levels[d + 2])
-            start = find(np.full(len(grown), d), number[grown] >> 8)
-            moves[start[start >= 0], number[grown[start >= 0]] & 255] = grown[start >= 0]
-    return ContextTree(costs.ravel(), moves.ravel().astype(np.min_scalar_type(n)))
-
-
-def edged(data: np.ndarray, offsets: np.ndarray, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in one row with ``depth`` edge bytes before, between and after them, and where each text begins."""
-    starts = offsets[:-1] + depth * np.arange(1, len(offsets))
-    stream = np.full(len(data) + depth * len(offsets), EDGE, dtype=np.uint8)
-    inside = np.repeat(depth * np.arange(1, len(offsets)), np.diff(offsets)) + np.arange(len(data))
-    stream[inside] = data
-    return stream, starts
-
-
-def score(tree: ContextTree, data: np.ndarray, offsets: np.ndarray, depth: int = DEPTH, run: int = 1024) -> np.ndarray:
-    """The log10 probability of each text, its end included.
-
-    The texts are read in runs of equal length side by side. A state depends
-    on the last ``depth`` bytes only, so each run starts that much earlier.
-    """
-    stream, starts = edged(data, offsets, depth)
-    runs = -(-(len(stream) - depth) // run)
-    padded = np.full(depth + runs * run, EDGE, dtype=np.uint8)
-    padded[: len(stream)] = stream
-    columns = np.lib.stride_tricks.sliding_window_view(padded, depth + run)[::run].T.astype(np.int64)
-    costs = np.empty((run, runs), dtype=np.float32)
-    state = np.zeros(runs, dtype=np.int64)
-    for t, byte in enumerate(columns):
-        place = state * 256 + byte
-        if t >= depth:
-            costs[t - depth] = tree.costs[place]
-        state = tree.moves[place].astype(np.int64)
-    total = np.concatenate([[0.0], np.cumsum(costs.T.ravel(), dtype=np.float64)])
-    ends = starts + np.diff(offsets) + 1
-    return total[ends - depth] - total[starts - depth]
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The log probability of all bits seen at each node by its own estimate."""
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
+
+
+def _weigh(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> Nodes:
+    """Nodes from their counts and the summed log probabilities of their longer contexts."""
+    block = _estimate(zeros, ones)
+    weighted = np.logaddexp(block, longer) - np.log(2)
+    return Nodes(keys, zeros, ones, weighted, np.exp(block - np.log(2) - weighted))
+
+
+def _pool(nodes: Nodes) -> tuple[np.ndarray, ...]:
+    """Leave out the oldest byte of every context: keys, summed zeros, ones and ``weighted``, and each node's new place."""
+    keys = nodes.keys >> 8
+    new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    first = np.flatnonzero(new)
+    return keys[first], *(np.add.reduceat(x, first) for x in (nodes.zeros, nodes.ones, nodes.weighted)), np.cumsum(new) - 1
+
+
+def _climb(nodes: Nodes, steps: int) -> list[tuple[Nodes, np.ndarray]]:
+    """Nodes of ever shorter contexts, the shortest first, each with the places of its own shorter contexts."""
+    levels = []
+    for _ in range(steps):
+        *pooled, place = _pool(nodes)
+        levels.append((nodes, place))
+        nodes = _weigh(*pooled)
+    return [(nodes, np.zeros(len(nodes.keys), np.int64)), *reversed(levels)]
+
+
+def _descend(levels: list[tuple[Nodes, np.ndarray]], left: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mix the chances of a 1 from short to long contexts."""
+    for nodes, place in levels:
+        reached = left[place]
+        mixed = mixed[place] + reached * nodes.own * (nodes.ones + 0.5) / (nodes.zeros + nodes.ones + 1)
+        left = reached * (1 - nodes.own)
+    return left, mixed
+
+
+def _longest(runs: np.ndarray, n: np.ndarray, bit: int) -> tuple[Nodes, np.ndarray, np.ndarray]:
+    """The nodes that predict one bit of each run's byte, the place of every run's node, and the bit."""
+    byte = runs & 255
+    keys, place = np.unique((((1 << bit) | (byte >> (8 - bit))) << (8 * DEPTH)) | (runs >> 8), return_inverse=True)
+    one = (byte >> (7 - bit)) & 1
+    zeros, ones = (np.bincount(place, n * x, len(keys)) for x in (1 - one, one))
+    return Nodes(keys, zeros, ones, _estimate(zeros, ones), np.ones(len(keys))), place, one
+
+
+def summaries(runs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keys, zeros, ones and log probabilities that whole groups add to the nodes of ``fit_top``."""
+    parts = [_pool(_climb(_longest(runs, n, bit)[0], DEPTH - GROUP)[0][0])[:4] for bit in range(8)]
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def fit_top(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray) -> Top:
+    """Weigh the short contexts, given the sums of all ``summaries`` by key, sorted by key."""
+    levels = _climb(_weigh(keys, zeros, ones, longer), GROUP - 1)
+    return Top(keys, *_descend(levels, np.ones(1), np.zeros(1)))
+
+
+def costs(top: Top, runs: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The log10 probability of the byte of every run, given whole groups that ``top`` was fitted on."""
+    total = np.zeros(len(runs))
+    for bit in range(8):
+        nodes, place, one = _longest(runs, n, bit)
+        (shortest, _), *longer = _climb(nodes, DEPTH - GROUP)
+        levels = [(shortest, np.searchsorted(top.keys, shortest.keys >> 8)), *longer]
+        _, chance = _descend(levels, top.left, top.mixed)
+        total += np.log10(np.where(one == 1, chance[place], 1 - chance[place]))
+    return total
+
+
+def byte_runs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The run of every byte and of the end of every text, one text after another."""
+    starts = offsets[:-1] + DEPTH * np.arange(1, len(offsets))
+    lengths = np.diff(offsets)
+    stream = np.full(len(data) + DEPTH * len(offsets), EDGE, dtype=np.uint8)
+    stream[np.repeat(DEPTH * np.arange(1, len(offsets)), lengths) + np.arange(len(data))] = data
+    context = np.zeros(len(stream) - DEPTH, dtype=np.int64)
+    for back in (*range(1, DEPTH + 1), 0):
+        context = (context << 8) | stream[DEPTH - back : len(stream) - back]
+    ends = np.repeat(starts - DEPTH - (offsets[:-1] + np.arange(len(lengths))), lengths + 1)
+    return context[ends + np.arange(len(ends))]

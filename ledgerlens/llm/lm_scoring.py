@@ -1,12 +1,11 @@
 """Score documents with a byte-level language model and a unigram baseline.
 
-One pass over the training texts counts words and short runs of bytes, which
-are summed by key across the cluster. The most frequent byte contexts become a
-context-tree model (see ``context_tree``) whose tables have a fixed size and go
-to every task. Word counts for the baseline grow with the corpus and stay
-distributed: words above a fixed frequency, whose number is bounded by it, are
-sent to every task, which settles most words in place, and only the rarer ones
-are joined.
+One pass over the texts counts words and short runs of bytes, which are summed
+by key across the cluster. A context-tree model of all byte contexts (see
+``context_tree``) gives every run its cost. Costs of runs and word counts grow
+with the corpus and stay distributed: runs and words above a fixed frequency,
+whose number is bounded by it, are sent to every task, which settles most of a
+text in place, and only the rarer ones are joined.
 """
 
 from __future__ import annotations
@@ -23,50 +22,101 @@ from ledgerlens.llm import context_tree as T
 from ledgerlens.llm import words as W
 from ledgerlens.sources import sinks
 
-MOST_CONTEXTS = 1 << 15
+COMMON_RUNS = 1 << 23
 COMMON_WORDS = 1 << 20
 #: Text that a task works on at a time, which bounds its memory.
 SLICE_BYTES = 1 << 20
+#: Distinct keys that a counting task holds before it passes them on.
+MOST_HELD = 1 << 20
+BATCH_ROWS = 1 << 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTES, _WORDS = 0, 1
 
 
+def _add_up(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, with the sums of their values."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], *(np.add.reduceat(v[order], first) for v in values)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(kind, key, n)``: runs of ``DEPTH + 1`` bytes ending in each byte or text end, and hashed words."""
+    """``(kind, key, n, learned)``: byte runs and hashed words, how often they occur and how often in training texts."""
+    held = {_BYTES: [], _WORDS: []}
+
+    def pass_on(kind: int, most: int) -> Iterator[pa.RecordBatch]:
+        if sum(len(keys) for keys, *_ in held[kind]) > 2 * most:
+            held[kind] = [_add_up(*map(np.concatenate, zip(*held[kind])))]
+            keys, n, learned = held[kind][0]
+            if len(keys) > most:
+                held[kind] = []
+                for a in range(0, len(keys), BATCH_ROWS):
+                    columns = [x[a : a + BATCH_ROWS] for x in (keys, n, learned)]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), kind, np.int8)), *map(pa.array, columns)],
+                                                     ["kind", "key", "n", "learned"])
+
     for batch in batches:
         for part in W.text_slices(batch, max_bytes=SLICE_BYTES):
             data, offsets = W.text_bytes(part["text"])
             data = _LOWER[data]
-            words = W.hash_words(data, W.find_words(data, offsets)).view(np.int64)
-            stream, starts = T.edged(data, offsets)
-            ends = W.ranges(starts, np.diff(offsets) + 1)
-            runs = np.zeros(len(ends), dtype=np.int64)
-            for back in range(T.DEPTH, -1, -1):
-                runs = (runs << 8) | stream[ends - back]
-            for kind, keys in ((_BYTES, runs), (_WORDS, words)):
-                keys, n = np.unique(keys, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys), pa.array(n)],
-                                                 ["kind", "key", "n"])
-
-
-def fit_contexts(runs: DataFrame, most_contexts: int = MOST_CONTEXTS) -> T.ContextTree:
-    """Fit the model from counted byte runs ``(key, n)``; only what follows the kept contexts leaves the cluster."""
-    depths = F.explode(F.sequence(F.lit(0), F.lit(T.DEPTH))).alias("depth")
-    mask = F.element_at(F.array(*(F.lit((1 << 8 * d) - 1) for d in range(T.DEPTH + 1))), F.col("depth") + 1)
-    followed = runs.select("key", "n", depths) \
-        .groupBy("depth", F.shiftright("key", 8).bitwiseAND(mask).alias("context"), F.col("key").bitwiseAND(255).alias("byte")) \
-        .agg(F.sum("n").alias("n"))
-    followed = config.materialize(followed)
-    kept = followed.groupBy("depth", "context").agg(F.sum("n").alias("total")) \
-        .orderBy(F.desc("total"), "depth", "context").limit(most_contexts).drop("total")
-    rows = followed.join(F.broadcast(kept), ["depth", "context"]).toArrow()
-    return T.fit(*(rows[c].to_numpy() for c in ("depth", "context", "byte", "n")))
+            trains = part["trains"].to_numpy(zero_copy_only=False).astype(np.int64)
+            found = W.find_words(data, offsets)
+            words = W.hash_words(data, found).view(np.int64)[np.repeat(trains, np.diff(found.first)) == 1]
+            runs, n = np.unique((T.byte_runs(data, offsets) << 1) | np.repeat(trains, np.diff(offsets) + 1), return_counts=True)
+            held[_BYTES].append((runs >> 1, n, n * (runs & 1)))
+            words, n = np.unique(words, return_counts=True)
+            held[_WORDS].append((words, n, n))
+            for kind in held:
+                yield from pass_on(kind, MOST_HELD)
+    for kind in held:
+        yield from pass_on(kind, 0)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(key, n, learned)`` of sorted runs, cut only between groups of the context tree."""
+    held, last = [], -1
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = [batch[c].to_numpy() for c in ("key", "n", "learned")]
+        groups = rows[0] >> (8 * (T.DEPTH - T.GROUP + 1))
+        cut = int(np.searchsorted(groups, groups[-1]))  # the last group may go on in the next batch
+        if cut or (held and groups[-1] != last):
+            yield tuple(map(np.concatenate, zip(*held, [x[:cut] for x in rows])))
+            held = []
+        held.append([x[cut:] for x in rows])
+        last = groups[-1]
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def run_costs(runs: DataFrame) -> DataFrame:
+    """``(key, n, cost)``: the log10 probability of the last byte of every run, from all runs ``(key, n, learned)``."""
+    spark = runs.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grouped = runs.repartition(partitions, F.shiftright("key", 8 * (T.DEPTH - T.GROUP + 1))).sortWithinPartitions("key")
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, _, learned in _whole_groups(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in T.summaries(keys, learned)], ["key", "zeros", "ones", "longer"])
+
+    sums = grouped.mapInArrow(sum_up, "key bigint, zeros double, ones double, longer double") \
+        .groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "longer"))).toArrow().sort_by("key")
+    top = spark.sparkContext.broadcast(T.fit_top(*(sums[c].to_numpy() for c in ("key", "zeros", "ones", "longer"))))
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n, learned in _whole_groups(batches):
+            cost = T.costs(top.value, keys, learned).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n), pa.array(cost)], ["key", "n", "cost"])
+
+    return grouped.mapInArrow(price, "key bigint, n bigint, cost float")
 
 
 def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text",
-                most_contexts: int = MOST_CONTEXTS, common_words: int = COMMON_WORDS) -> DataFrame:
+                common_runs: int = COMMON_RUNS, common_words: int = COMMON_WORDS) -> DataFrame:
     """Score every text; learn only from rows where ``trains`` is true.
 
     Texts are taken with A-Z in lower case. Returns one row per input row:
@@ -81,25 +131,28 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
     folder = config.fresh_work_path(spark, "lm_scoring")
     chosen = docs.select(F.col(id_col).alias("id"), F.coalesce(trains, F.lit(False)).alias("trains"),
                          F.col(text_col).cast("string").alias("text"))
-    counts = chosen.where("trains").select("text").mapInArrow(_count, "kind tinyint, key bigint, n bigint") \
-        .groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    counts = chosen.select("trains", "text").mapInArrow(_count, "kind tinyint, key bigint, n bigint, learned bigint") \
+        .groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
     counts = sinks.write_and_read(spark, counts, f"{folder}/counts")
     vocabulary = counts.where(F.col("kind") == _WORDS).select("key", "n")
-    tree = fit_contexts(counts.where(F.col("kind") == _BYTES).select("key", "n"), most_contexts)
+    costs = run_costs(counts.where(F.col("kind") == _BYTES).select("key", "n", "learned"))
+    costs = sinks.write_and_read(spark, costs, f"{folder}/costs")
 
     texts = chosen.where("trains").count()  # as many ends
     words, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens = words + texts
     floor = float(tokens + distinct + (texts > 0) + 1)  # the end is a distinct token too
-    # Fewer than common_words words can each make up more than one in common_words tokens.
+    # Fewer than common_words words can each make up more than one in common_words tokens; so with runs.
     common = vocabulary.where(F.col("n") * common_words > tokens).toArrow().sort_by("key")
-    model = spark.sparkContext.broadcast((tree, common["key"].to_numpy(), common["n"].to_numpy()))
+    places = costs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    settled = costs.where(F.col("n") * common_runs > places).select("key", "cost").toArrow().sort_by("key")
+    model = spark.sparkContext.broadcast((settled["key"].to_numpy(), settled["cost"].to_numpy(), common["key"].to_numpy(), common["n"].to_numpy()))
 
     def log_share(n: np.ndarray) -> np.ndarray:
         return np.log10((n + 1) / floor)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, keys, n = model.value
+        run_keys, run_cost, keys, n = model.value
         for batch in batches:
             for part in W.text_slices(batch, max_bytes=SLICE_BYTES):
                 data, offsets = W.text_bytes(part["text"])
@@ -111,18 +164,32 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
                 base = np.concatenate([[0], np.cumsum(np.where(is_common, log_share(n[place]) if len(keys) else 0, 0))])[found.first]
                 known = np.concatenate([[0], np.cumsum(is_common)])[found.first]
                 rare = pa.ListArray.from_arrays(pa.array((found.first - known).astype(np.int32)), pa.array(hashes[~is_common]))
+                runs = T.byte_runs(data, offsets)
+                order = np.argsort(runs)  # sorted keys are looked up much faster
+                place = np.empty(len(runs), np.int64)
+                place[order] = np.minimum(np.searchsorted(run_keys, runs[order]), max(len(run_keys) - 1, 0))
+                is_settled = run_keys[place] == runs if len(run_keys) else np.zeros(len(runs), bool)
+                ends = offsets + np.arange(len(offsets))
+                cost = np.where(is_settled, run_cost[place] if len(run_keys) else 0, 0)
+                cost = np.concatenate([[0], np.cumsum(cost, dtype=np.float64)])[ends]
+                left = np.concatenate([[0], np.cumsum(~is_settled)])[ends]
+                rare_runs = pa.ListArray.from_arrays(pa.array(left.astype(np.int32)), pa.array(runs[~is_settled]))
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], part["trains"], pa.array(np.diff(found.first) + 1), pa.array(np.diff(known) + (texts > 0)),
-                     pa.array(np.diff(base) + log_share(texts)), pa.array(T.score(tree, data, offsets)), pa.array(np.diff(offsets)), rare],
-                    ["id", "trains", "n_tokens", "known", "base", "score", "size", "rare"])
+                     pa.array(np.diff(base) + log_share(texts)), pa.array(np.diff(cost)), pa.array(np.diff(offsets)), rare, rare_runs],
+                    ["id", "trains", "n_tokens", "known", "base", "score", "size", "rare", "rare_runs"])
 
     kind = chosen.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, trains boolean, n_tokens bigint, known bigint, base double, score double, size bigint, rare array<bigint>"
+    schema = f"id {kind}, trains boolean, n_tokens bigint, known bigint, base double, score double, size bigint, " \
+        "rare array<bigint>, rare_runs array<bigint>"
     scored = sinks.write_and_read(spark, chosen.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()),
                                   f"{folder}/scored")
     joined = scored.select("row", F.explode("rare").alias("key")).join(vocabulary, "key", "left") \
         .groupBy("row").agg(F.count("n").alias("rare_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(floor))).alias("rare_base"))
-    return scored.join(joined, "row", "left").select(
+    priced = scored.select("row", F.explode("rare_runs").alias("key")).join(costs, "key") \
+        .groupBy("row").agg(F.sum("cost").alias("rare_score"))
+    score_all = F.col("score") + F.coalesce("rare_score", F.lit(0.0))
+    return scored.join(joined, "row", "left").join(priced, "row", "left").select(
         F.col("id").alias(id_col), "trains", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"), (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-        "score", (-F.col("score") * np.log2(10).item() / (F.col("size") + 1)).alias("bits_per_byte"))
+        score_all.alias("score"), (-score_all * np.log2(10).item() / (F.col("size") + 1)).alias("bits_per_byte"))

@@ -47,22 +47,32 @@ def weighted_chance(counts, context, node, depth):
     return after / before
 
 
+def costs_of(runs, n):
+    """Costs of runs by key, with the groups of the tree dealt over three parts."""
+    part = (runs >> (8 * (T.DEPTH - T.GROUP + 1))) % 3
+    keys, *sums = map(np.concatenate, zip(*(T.summaries(runs[part == p], n[part == p]) for p in range(3))))
+    keys, place = np.unique(keys, return_inverse=True)
+    top = T.fit_top(keys, *(np.bincount(place, x) for x in sums))
+    return {r: c for p in range(3) for r, c in zip(runs[part == p].tolist(), T.costs(top, runs[part == p], n[part == p]).tolist())}
+
+
 def test_costs_follow_the_definition_of_context_tree_weighting():
-    depth, texts = 2, ["abab ab", "abba", "ba b"]
-    followed, counts = Counter(), defaultdict(lambda: (0, 0))
+    depth, texts, scored = T.DEPTH, ["abab ab", "abba", "ba b"], ("abab", "bb a", "xa")
+    counts = defaultdict(lambda: (0, 0))
     for text in texts:
         stream = padded(text, depth)
         for i in range(depth, len(stream)):
             for d in range(depth + 1):
                 context = stream[i - d : i]
-                followed[d, int.from_bytes(context), stream[i]] += 1
                 node = 1
                 for bit in map(int, f"{stream[i]:08b}"):
                     zeros, ones = counts[context, node]
                     counts[context, node] = (zeros + 1 - bit, ones + bit)
                     node = 2 * node + bit
-    tree = T.fit(*map(np.array, zip(*((*k, n) for k, n in followed.items()))), max_depth=depth)
-    for text in ("abab", "bb a", "xa"):
+    learned = Counter(T.byte_runs(*W.text_bytes(pa.array(texts))).tolist())
+    runs = np.array(sorted({*learned, *T.byte_runs(*W.text_bytes(pa.array(scored))).tolist()}))
+    cost = costs_of(runs, np.array([learned[r] for r in runs.tolist()]))
+    for text in scored:
         stream, want = padded(text, depth), 0.0
         for i in range(depth, len(stream)):
             node = 1
@@ -70,16 +80,22 @@ def test_costs_follow_the_definition_of_context_tree_weighting():
                 one = weighted_chance(counts, stream[i - depth : i], node, depth)
                 want += math.log10(one if bit else 1 - one)
                 node = 2 * node + bit
-        got = T.score(tree, *W.text_bytes(pa.array([text])), depth=depth)[0]
+        got = sum(cost[r] for r in T.byte_runs(*W.text_bytes(pa.array([text]))).tolist())
         assert got == pytest.approx(want, abs=1e-4)
 
 
-def test_every_state_gives_probabilities_that_sum_to_one():
+def test_every_context_gives_probabilities_that_sum_to_one():
     draw = np.random.default_rng(1)
-    depth = np.repeat([0, 1, 1, 2], 5)
-    context = np.repeat([0, 97, 98, 97 * 256 + 98], 5)
-    tree = T.fit(depth, context, draw.integers(0, 256, 20), draw.integers(1, 50, 20))
-    assert np.allclose((10.0 ** tree.costs.reshape(-1, 256).astype(float)).sum(axis=1), 1, atol=1e-3)
+    contexts = np.unique(draw.integers(97, 100, (40, T.DEPTH)) @ (1 << 8 * np.arange(T.DEPTH)))
+    runs = ((contexts[:, None] << 8) | np.arange(256)).ravel()
+    cost = costs_of(runs, draw.integers(0, 50, len(runs)) * (draw.random(len(runs)) < 0.1))
+    assert np.allclose((10.0 ** np.array([cost[r] for r in runs.tolist()]).reshape(-1, 256)).sum(axis=1), 1, atol=1e-3)
+
+
+def test_rare_contexts_of_a_large_corpus_are_part_of_the_model(spark):
+    text = bytes(np.random.default_rng(2).integers(97, 123, 60_000, dtype=np.uint8)).decode()
+    rows = L.score_texts(documents(spark, [text] * 12), F.col("doc_id") > 0).collect()
+    assert len(rows) == 12 and all(r.bits_per_byte < 1 for r in rows)
 
 
 def test_baseline_counts_and_held_out_score(spark):
@@ -91,8 +107,8 @@ def test_baseline_counts_and_held_out_score(spark):
             counts.update([*words_of((text or "").lower() if (text or "").isascii() else text), None])
     total, distinct = sum(counts.values()), len(counts)
     results = []
-    for common in (L.COMMON_WORDS, 5):
-        rows = L.score_texts(documents(spark, texts), trains, common_words=common).collect()
+    for common_runs, common_words in ((L.COMMON_RUNS, L.COMMON_WORDS), (50, 5)):
+        rows = L.score_texts(documents(spark, texts), trains, common_runs=common_runs, common_words=common_words).collect()
         results.append(sorted((r.doc_id, round(r.base_score, 6), r.n_known, round(r.score, 3)) for r in rows))
         for r in rows:
             text = texts[r.doc_id] or ""
