@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import config
-from ledgerlens.llm import exact_dedup, lm_scoring, packing, quality_classifier, quality_rules, simhash
-from ledgerlens.llm import source_mixing, substring_dedup, token_counts
+from ledgerlens.llm import exact_dedup, lm_scoring, packing, periodic_runs, quality_classifier, quality_rules, simhash
+from ledgerlens.llm import source_mixing, substring_dedup, token_counts, token_files
 from ledgerlens.sources.tables import table_path
 
 KEEP_FROM = 0.3
@@ -92,3 +92,22 @@ def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with nearly equal fingerprints."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all its runs and of the text without repetitions."""
+    found = periodic_runs.find_runs(docs)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("best.start")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"), F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, output: str | None = None) -> DataFrame:
+    """Write the token ids of all documents as coded binary files; returns where each lies in them, as read back."""
+    output = output or config.fresh_work_path(spark, "token_files")
+    token_files.write_tokens(_table(spark, data_dir, "documents"), _tokenizer(tokenizer_dir, "byte_bpe_50k.json"), output)
+    return token_files.read_documents(spark, output)

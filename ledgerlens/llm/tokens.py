@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from ledgerlens.llm import words as W
 #: White space of Unicode beyond ASCII, and control characters that some patterns count as such.
 WIDE_SPACE = r"[\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
+_PIECES_PER_TEXT = 1000
+
 _IS_LETTER = np.zeros(256, dtype=bool)
 _IS_LETTER[[*range(65, 91), *range(97, 123)]] = True
 _IS_PUNCTUATION = np.zeros(256, dtype=bool)
@@ -53,7 +56,13 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.most_pieces = most_pieces
-        self.known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        #: The number of each known piece; its ids lie between two ``bounds``.
+        self.known: dict[str, int] = {}
+        self.bounds = np.zeros(1, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text begins (one more for the end). Null is empty."""
@@ -64,13 +73,11 @@ class WordEncoder:
         data, offsets = W.text_bytes(texts)
         cuts = self._cuts(data, offsets, whole.to_numpy(zero_copy_only=False))
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        ids = self._ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-        place = pieces.indices.to_numpy()
-        per_piece = lengths[place]
-        tokens = np.frombuffer(b"".join(ids), dtype="<u4")[W.ranges((np.cumsum(lengths) - lengths)[place], per_piece)]
+        number = self._numbers(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())[pieces.indices.to_numpy()]
+        begins = self.bounds[number]
+        per_piece = self.bounds[number + 1] - begins
         before = np.concatenate([[0], np.cumsum(per_piece)])
-        return tokens, before[np.searchsorted(cuts, offsets)]
+        return self.ids[W.ranges(begins, per_piece)], before[np.searchsorted(cuts, offsets)]
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray, whole: np.ndarray) -> np.ndarray:
         """Where pieces begin, in bytes (one more for the end)."""
@@ -83,11 +90,32 @@ class WordEncoder:
         cut[offsets] = True
         return np.flatnonzero(cut)
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece as little-endian 32-bit numbers."""
+    def _numbers(self, pieces: list[str]) -> np.ndarray:
+        """The number of each piece, encoding those that are new."""
         new = [p for p in pieces if p not in self.known]
         if len(self.known) + len(new) > self.most_pieces:
-            self.known, new = {}, pieces
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(new, encoded))
-        return [self.known[p] for p in pieces]
+            self._forget()
+            new = pieces
+        if new:
+            new, ids, lengths = self._encode_pieces(new)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(lengths)])
+            self.ids = np.concatenate([self.ids, ids])
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Pieces, perhaps in another order, their ids in a row, and the number of ids of each.
+
+        Many pieces are encoded as one text, with a special token between them, which saves a call for each.
+        """
+        apart = [p for p in pieces if not self.special or self.special[0] in p]
+        joined = [p for p in pieces if self.special[0] not in p] if self.special else []
+        texts = [self.special[0].join(joined[a : a + _PIECES_PER_TEXT]) for a in range(0, len(joined), _PIECES_PER_TEXT)]
+        ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts + apart, add_special_tokens=False)]
+        lengths = []
+        for i in range(len(texts)):
+            between = np.flatnonzero(ids[i] == self.tokenizer.token_to_id(self.special[0]))
+            lengths.append(np.diff(between, prepend=-1, append=len(ids[i])) - 1)
+            ids[i] = np.delete(ids[i], between)
+        lengths.append(np.array([len(x) for x in ids[len(texts) :]], np.int64))
+        return joined + apart, np.concatenate(ids), np.concatenate(lengths)
