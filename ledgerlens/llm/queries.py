@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import config
-from ledgerlens.llm import exact_dedup, lm_scoring, packing, periodic_runs, quality_classifier, quality_rules, simhash
-from ledgerlens.llm import source_mixing, substring_dedup, token_counts, token_files
+from ledgerlens.llm import exact_dedup, lm_scoring, packing, periodic_runs, phrases, quality_classifier, quality_rules
+from ledgerlens.llm import simhash, source_mixing, substring_dedup, token_counts, token_files
 from ledgerlens.sources.tables import table_path
 
 KEEP_FROM = 0.3
@@ -111,3 +111,8 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     output = output or config.fresh_work_path(spark, "token_files")
     token_files.write_tokens(_table(spark, data_dir, "documents"), _tokenizer(tokenizer_dir, "byte_bpe_50k.json"), output)
     return token_files.read_documents(spark, output)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(_table(spark, data_dir, "documents"))

@@ -64,11 +64,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """All words of the texts given by ``text_bytes``; a word never spans two texts."""
+def find_words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = IS_SPACE) -> Words:
+    """All words of the texts given by ``text_bytes``; a word never spans two texts. ``gaps`` says which bytes are in none."""
     if not len(data):
         return Words(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64))
-    inside = ~IS_SPACE[data]
+    inside = ~gaps[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
