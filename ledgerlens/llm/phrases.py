@@ -48,7 +48,7 @@ SLICE_BYTES = 1 << 21
 _WORD_BITS = 21
 _SAMPLED_DOCS = 1000
 _BUSY_SHARE = 1 / 512
-#: Stands between a language and a phrase; no word holds it.
+#: Stands between a language, in hexadecimal digits, and a phrase. Neither holds it.
 _MARK = "\n"
 
 
@@ -57,10 +57,10 @@ def _lower(data: np.ndarray) -> np.ndarray:
 
 
 def count_edges(langs: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-    """``(node, next, n)``: the edges of a batch of texts, and what they say about single words.
+    """``(edge, n)``: the edges of a batch of texts, and what they say about single words.
 
-    A node is a language and two words; ``next`` is empty at the end of a
-    piece. Rows of one word, and of none for the whole language, have no next.
+    An edge is a language and three words, the third empty at the end of a
+    piece. Rows of one word, and of none for a whole language, have their flow.
     """
     data, offsets = W.text_bytes(texts)
     data = _lower(data)
@@ -96,12 +96,9 @@ def count_edges(langs: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     flow = np.bincount(first, n, len(tagged)).astype(np.int64)
     per_lang = np.bincount(tagged >> 32, flow, len(prefix)).astype(np.int64)
     inner = np.flatnonzero(second != end)
-    nodes = pc.binary_join_element_wise(tagged_names.take(pa.array(first[inner])), names.take(pa.array(second[inner])), " ")
-    whole = pc.binary_join_element_wise(prefix, "", _MARK)
-    return pa.RecordBatch.from_arrays(
-        [pa.concat_arrays([nodes, tagged_names, whole]),
-         pa.concat_arrays([names.take(pa.array(third[inner])), pa.nulls(len(tagged) + len(prefix), pa.string())]),
-         pa.array(np.concatenate([n[inner], flow, per_lang]))], ["node", "next", "n"])
+    spelled = pc.binary_join_element_wise(tagged_names.take(pa.array(first[inner])), names.take(pa.array(second[inner])), names.take(pa.array(third[inner])), " ")
+    return pa.RecordBatch.from_arrays([pa.concat_arrays([spelled, tagged_names, pc.binary_join_element_wise(prefix, "", _MARK)]),
+                                       pa.array(np.concatenate([n[inner], flow, per_lang]))], ["edge", "n"])
 
 
 def _count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,22 +113,21 @@ def sum_edges(rows: pa.RecordBatch, least: int) -> pa.RecordBatch:
     ``path`` marks a triple that is the only way on from its first pair, which
     is then left out. Counts of busy nodes are parts of the whole and all kept.
     """
-    nodes, after = (rows[c].dictionary_encode() for c in ("node", "next"))
-    node, next_word = nodes.indices.to_numpy().astype(np.int64), after.indices.fill_null(-1).to_numpy().astype(np.int64) + 1
-    edges, place = np.unique((node << 32) | next_word, return_inverse=True)
-    n = np.bincount(place, rows["n"].to_numpy()).astype(np.int64)
-    of, next_word = edges >> 32, (edges & 0xFFFFFFFF) - 1
+    nodes, edges = (rows[c].dictionary_encode() for c in ("node", "edge"))
+    node, edge = (x.indices.to_numpy() for x in (nodes, edges))
+    n = np.bincount(edge, rows["n"].to_numpy()).astype(np.int64)
+    of = np.empty(len(n), np.int64)
+    of[edge] = node
     flow = np.bincount(of, n).astype(np.int64)
     busy = np.zeros(len(flow), dtype=bool)
     busy[node] = rows["salt"].is_valid().to_numpy(zero_copy_only=False)
-    words = np.append(pc.not_equal(after.dictionary, "").to_numpy(zero_copy_only=False), False)  # -1: no next word
-    triple = np.flatnonzero((n >= least) & words[next_word])
+    whole = pc.or_(pc.ends_with(edges.dictionary, " "), pc.equal(edges.dictionary, nodes.dictionary.take(pa.array(of))))
+    triple = np.flatnonzero((n >= least) & ~whole.to_numpy(zero_copy_only=False))
     path = (flow[of[triple]] == n[triple]) & ~busy[of[triple]]
     short = (flow >= least) | busy
     short[of[triple[path]]] = False
     short = np.flatnonzero(short)
-    phrases = pc.binary_join_element_wise(nodes.dictionary.take(pa.array(of[triple])), after.dictionary.take(pa.array(next_word[triple])), " ")
-    return pa.RecordBatch.from_arrays([pa.concat_arrays([phrases, nodes.dictionary.take(pa.array(short))]),
+    return pa.RecordBatch.from_arrays([pa.concat_arrays([edges.dictionary.take(pa.array(triple)), nodes.dictionary.take(pa.array(short))]),
                                        pa.array(np.concatenate([n[triple], flow[short]])), pa.array(np.append(path, np.zeros(len(short), dtype=bool)))],
                                       ["phrase", "n", "path"])
 
@@ -141,17 +137,19 @@ def phrase_counts(docs: DataFrame, lang_col: str, text_col: str, least: int) ->
 
     A language alone, with no word, has the number of all its words. See ``sum_edges`` for ``path``.
     """
-    chosen = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
-    schema = "node string, next string, n bigint"
-    sample = chosen.sample(min(1.0, _SAMPLED_DOCS / max(chosen.count(), 1)), seed=1).mapInArrow(_count_all, schema).where("next is not null")
-    sampled = config.materialize(sample.groupBy("node").agg(F.sum("n").alias("n")))
+    lang = F.hex(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")))
+    node_of = F.substring_index("edge", " ", 2)  # the node that an edge leaves: its language and first two words
+    edges = "edge string, n bigint"
+    chosen = docs.select(lang.alias("lang"), F.col(text_col).cast("string").alias("text"))
+    sample = chosen.sample(min(1.0, _SAMPLED_DOCS / max(chosen.count(), 1)), seed=1).mapInArrow(_count_all, edges)
+    sampled = config.materialize(sample.where(node_of != F.col("edge")).groupBy(node_of.alias("node")).agg(F.sum("n").alias("n")))
     total = sampled.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     busy = [r.node for r in sampled.where(F.col("n") > total * _BUSY_SHARE).collect()]
 
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(F.col("node").isin(busy), F.pmod(F.hash("next"), F.lit(4 * partitions))) if busy else F.lit(None).cast("int")
-    together = chosen.mapInArrow(_count_all, schema).withColumn("salt", salt).repartition(partitions, "node", "salt") \
-        .withColumn("place", F.xxhash64("node", "salt")).sortWithinPartitions("place")
+    salt = F.when(node_of.isin(busy), F.pmod(F.hash("edge"), F.lit(4 * partitions))) if busy else F.lit(None).cast("int")
+    together = chosen.mapInArrow(_count_all, edges).repartition(partitions, node_of, salt) \
+        .select("edge", "n", node_of.alias("node"), salt.alias("salt")).withColumn("place", F.xxhash64("node", "salt")).sortWithinPartitions("place")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -199,7 +197,7 @@ def mine_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     """
     counts = phrase_counts(docs, lang_col, text_col, least)
     parts = counts.select(F.substring_index("phrase", _MARK, -1).alias("spelled"), "phrase", F.col("n").alias("a"), "path") \
-        .withColumn("lang", F.expr("left(phrase, length(phrase) - length(spelled) - 1)")).withColumn("words", F.split("spelled", " "))
+        .withColumn("lang", F.substring_index("phrase", _MARK, 1)).withColumn("words", F.split("spelled", " "))
     pairs, triples = parts.where("size(words) = 2"), parts.where("size(words) = 3")
     totals = parts.where("spelled = ''").select("lang", F.col("a").alias("n"))
     known = counts.select("phrase", "n").unionByName(triples.where("path").select(_words(1, 2).alias("phrase"), F.col("a").alias("n")))
@@ -221,4 +219,4 @@ def mine_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     some = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(64))).orderBy(*order)
     best = worst.withColumn("rank", F.row_number().over(some)).where(F.col("rank") <= top) \
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("bigint")).where(F.col("rank") <= top)
-    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return best.join(totals, "lang").select(F.unhex("lang").cast("string").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")

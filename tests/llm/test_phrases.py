@@ -38,7 +38,7 @@ def test_phrases_match_a_count_of_every_phrase(spark, monkeypatch, least, top, p
     ends = [" ", " ", " ", " ", "  ", "\t", ". ", ", ", "\n", "!", "\r\n"]
     texts = ["".join(draw.choice(["New", "york", "city", "the", "of", "é", "a", "b"]) + draw.choice(ends) for _ in range(draw.randint(0, 80))) for _ in range(60)]
     texts += ODD_TEXTS + [prose(i, 200, vocabulary=30) for i in range(10)] + ["over the moon. "] * 12 + ["one two three four"] * 11
-    rows = [(draw.choice(["en", "de", "x y", "", None]), t) for t in texts]
+    rows = [(draw.choice(["en", "de", "x y", "", "a language with quite a long name, longer than most of them are\n", None]), t) for t in texts]
     docs = spark.createDataFrame([(i, t, lang, None, None) for i, (lang, t) in enumerate(rows)], SCHEMA).repartition(3)
     got = P.mine_phrases(docs, least=least, top=top, covered_percent=percent)
     assert sorted(tuple(r) for r in got.collect()) == expected(rows, least, top, percent)
