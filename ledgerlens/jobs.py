@@ -28,6 +28,10 @@ from ledgerlens.operators import ledger as L
 from ledgerlens.operators import ml as ML
 from ledgerlens.operators import nested as N
 from ledgerlens.operators import quality as Q
+from ledgerlens.operators import received as R
+from ledgerlens.operators import releases as RL
+from ledgerlens.operators import restatements as RS
+from ledgerlens.operators import settlement as ST
 from ledgerlens.operators import sketches as S
 from ledgerlens.operators import versions as V
 from ledgerlens.plans import backfill as B
@@ -485,7 +489,7 @@ def extract_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = N
     """Stage the three typed tables as Parquet, register them as views and
     report rows in, rows staged and bad documents per table."""
     stage_dir = stage_dir or config.fresh_work_path(spark, "extract_tables")
-    paths = P.extract(spark, data_dir, stage_dir)
+    paths = P.extract(spark, P.read_inputs(spark, data_dir), stage_dir)
     return P.extract_summary(spark, data_dir, paths)
 
 
@@ -497,8 +501,19 @@ def etl_run(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=RUN_TS, url:
     needs, the sink is an in-process database, and without ``table`` a new
     table is created."""
     options = P.sink_options(spark, url, table, user=user, password=password, driver=driver)
-    return P.etl_run(spark, data_dir, config.fresh_work_path(spark, "etl_run"), options, as_of=as_of,
-                     run_ts=run_ts)
+    return P.etl_run(spark, P.read_inputs(spark, data_dir), config.fresh_work_path(spark, "etl_run"), options,
+                     as_of=as_of, run_ts=run_ts)
+
+
+def etl_run_from_csv(spark: SparkSession, data_dir: str, csv_dir: str, as_of=AS_OF, run_ts=RUN_TS,
+                     url: str | None = None, table: str | None = None, user: str | None = None,
+                     password: str | None = None, driver: str | None = None) -> DataFrame:
+    """The job of ``etl_run`` over the exports and the CSV files received since,
+    which lie below ``csv_dir`` (see ``sources.csv_drops.read_files``)."""
+    options = P.sink_options(spark, url, table, user=user, password=password, driver=driver)
+    work = config.fresh_work_path(spark, "etl_run_from_csv")
+    tables = P.merge_received(spark, P.read_inputs(spark, data_dir), C.read_files(spark, csv_dir), work)
+    return P.etl_run(spark, tables, work, options, as_of=as_of, run_ts=run_ts)
 
 
 def load_features_jdbc(spark: SparkSession, data_dir: str, as_of=AS_OF, run_ts=RUN_TS, url: str | None = None,
@@ -561,12 +576,6 @@ def monthly_feature_snapshots(spark: SparkSession, data_dir: str, first="2020-07
 
 # ---------------------------------------------------------------- received CSV files
 
-TX_COLUMNS = ["doc_id", "timestamp", "data"]
-USER_COLUMNS = ["doc_id", "data"]
-EVENT_COLUMNS = ["event_id", "event_time", "user_id", "event_name", "device_language", "city_geoIp",
-                 "app_version", "device_model"]
-
-
 def _ingest(spark: SparkSession, data_dir: str, source: str, columns: list[str], output: str | None):
     (drops,) = _tables(spark, data_dir, "csv_drops")
     parsed = C.parse_drops(drops, source)
@@ -577,24 +586,23 @@ def _ingest(spark: SparkSession, data_dir: str, source: str, columns: list[str],
 
 def csv_ingest_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Records of the received transaction CSV files; malformed ones quarantined."""
-    recs, base = _ingest(spark, data_dir, "transactions", TX_COLUMNS, output)
+    recs, base = _ingest(spark, data_dir, "transactions", R.TX_COLUMNS, output)
     return sinks.write_and_read(spark, recs, f"{base}/records")
 
 
 def csv_ingest_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Records of the received users CSV files; malformed ones quarantined."""
-    recs, base = _ingest(spark, data_dir, "users", USER_COLUMNS, output)
+    recs, base = _ingest(spark, data_dir, "users", R.USER_COLUMNS, output)
     return sinks.write_and_read(spark, recs, f"{base}/records")
 
 
 def csv_ingest_analytics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed event rows of the received analytics CSV files."""
-    recs, base = _ingest(spark, data_dir, "analytics", EVENT_COLUMNS, output)
-    typed = recs.withColumns({
-        "event_id": F.col("event_id").try_cast("bigint"),
-        "event_time": C.parse_utc_timestamp(F.col("event_time")),
-    })
-    return sinks.write_and_read(spark, typed, f"{base}/records")
+    (drops,) = _tables(spark, data_dir, "csv_drops")
+    parsed = C.parse_drops(drops, "analytics")
+    base = output or config.fresh_work_path(spark, "csv_ingest_analytics")
+    sinks.parquet_sink(C.quarantine(parsed), f"{base}/quarantine")
+    return sinks.write_and_read(spark, R.typed_events(parsed), f"{base}/records")
 
 
 def csv_drop_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -609,17 +617,26 @@ def merge_transaction_drops(spark: SparkSession, data_dir: str, output: str | No
     parsed = C.parse_drops(drops, "transactions")
     base = output or config.fresh_work_path(spark, "merge_transaction_drops")
     sinks.parquet_sink(C.quarantine(parsed), f"{base}/quarantine")
-    received = C.records(parsed, TX_COLUMNS).where(F.col("doc_id").isNotNull()) \
-        .join(drops.select("drop_id", "received_at"), "drop_id")
-    from_drops = received.select("doc_id", "timestamp", "data", F.col("received_at").alias("version_at"),
-                                 F.lit("drop").alias("origin"), F.lit(1).alias("rank"), "drop_id", "record_no")
-    from_table = tx.select("doc_id", "timestamp", "data", F.col("exported_at").alias("version_at"),
-                           F.lit("table").alias("origin"), F.lit(0).alias("rank"),
-                           F.lit(None).cast("bigint").alias("drop_id"), F.lit(None).cast("int").alias("record_no"))
-    merged = V.newest_by(from_table.unionByName(from_drops), "doc_id",
-                         ["version_at", "rank", "drop_id", "record_no", "data", "timestamp", "origin"])
-    out = merged.select("doc_id", "timestamp", "data", "version_at", "origin")
-    return sinks.write_and_read(spark, out, f"{base}/merged")
+    return sinks.write_and_read(spark, R.merge_transactions(tx, parsed, drops), f"{base}/merged")
+
+
+def load_files_all_or_nothing(spark: SparkSession, data_dir: str, target: str | None = None,
+                              stop_at_bad_document: bool = False) -> DataFrame:
+    """Append each received transactions file to ``target`` as a whole, or not
+    at all if one of its records is malformed or holds no document; returns
+    the outcome of every file. ``stop_at_bad_document`` fails the job instead,
+    before anything is written, if any file holds a bad document."""
+    (drops,) = _tables(spark, data_dir, "csv_drops")
+    files = drops.where(F.col("source") == "transactions")
+    work = config.fresh_work_path(spark, "load_files_all_or_nothing")
+    parsed = sinks.write_and_read(spark, C.parse_drops(files), f"{work}/records")
+    verdicts = sinks.write_and_read(spark, R.judge_files(files, parsed), f"{work}/verdicts")
+    if stop_at_bad_document:
+        bad = verdicts.where("reason = 'bad_document'").orderBy("drop_id").first()
+        if bad:
+            raise ValueError(f"record {bad.first_bad_record} of {bad.file_name} holds no valid document")
+    sinks.parquet_sink(R.records_of_accepted(parsed, verdicts), target or f"{work}/transactions", mode="append")
+    return verdicts
 
 
 # ---------------------------------------------------------------- graph and models
@@ -709,3 +726,19 @@ def customer_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_streaks(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Longest and current runs of consecutive active days per shopkeeper."""
     return L.activity_streaks(_current_ledger(spark, data_dir), as_of)
+
+
+def credit_settlement_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When customers repaid each credit, oldest first, and what is still open."""
+    return ST.credit_settlement_times(_current_ledger(spark, data_dir))
+
+
+def entry_faults_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faulty ledger entries per app version their shopkeeper used at the time."""
+    tx, events = _tables(spark, data_dir, "transactions", "analytics")
+    return RL.entry_faults_by_release(V.current_versions(tx, versions_col=None), events)
+
+
+def month_restatements(spark: SparkSession, data_dir: str, close_days: int = 5) -> DataFrame:
+    """Ledger totals of each month when it was closed and now."""
+    return RS.month_restatements(*_tables(spark, data_dir, "transactions"), close_days)

@@ -26,9 +26,9 @@ raw_tx AS (
 ), ledger AS (
     SELECT *,
            CASE WHEN regexp_full_match(amount_text, '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?')
-                THEN CAST(amount_text AS DECIMAL(18, 2)) END AS amount,
+                THEN CAST(amount_text AS DECIMAL(26, 6)) END AS amount,
            CASE WHEN regexp_full_match(balance_text, '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?')
-                THEN CAST(balance_text AS DECIMAL(18, 2)) END AS balance,
+                THEN CAST(balance_text AS DECIMAL(26, 6)) END AS balance,
            CASE WHEN regexp_matches(ts_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
                 THEN try_cast(substr(ts_text, 1, 10) AS DATE) END AS text_date,
            CASE WHEN ttype = 'credit' THEN 'credit' WHEN ttype = 'debit' THEN 'debit' ELSE 'other' END AS kind

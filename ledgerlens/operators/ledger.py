@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import materialize
@@ -23,6 +23,14 @@ from ledgerlens.operators.extract import entry_kind
 
 HOUR = 3600
 
+#: Amounts are summed to the millionth, so that the order of rows makes no difference.
+EXACT = "decimal(26,6)"
+
+
+def exact(amount: Column) -> Column:
+    """A number as an exact decimal; null from 1e20 on, which no ledger amount reaches."""
+    return amount.try_cast(EXACT)
+
 
 def with_month(ledger: DataFrame) -> DataFrame:
     """Add ``month``: 'YYYY-MM' of the leading date of the timestamp text."""
@@ -54,11 +62,11 @@ def daily_transaction_volume(current: DataFrame) -> DataFrame:
 
 def account_entries(current: DataFrame) -> DataFrame:
     """Rows that move a customer balance: known user and customer, type
-    exactly credit or debit; with the signed amount as exact cents."""
+    exactly credit or debit; with the exact signed amount."""
     rows = current.where(F.col("user_id").isNotNull() & F.col("customer_id").isNotNull()
                          & F.col("transaction_type").isin("credit", "debit"))
-    cents = F.coalesce(F.col("amount").cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
-    signed = F.when(F.col("transaction_type") == "debit", -cents).otherwise(cents)
+    amount = F.coalesce(exact(F.col("amount")), F.lit(0).cast(EXACT))
+    signed = F.when(F.col("transaction_type") == "debit", -amount).otherwise(amount)
     return rows.withColumn("signed", signed)
 
 
@@ -95,8 +103,7 @@ def balance_reconciliation(running: DataFrame, tolerance: float = 0.005) -> Data
     """Entries whose stated balance differs from the recomputed one by more
     than the tolerance."""
     rows = running.where(F.col("customer_net_balance_after_transaction").isNotNull())
-    diff = (F.col("customer_net_balance_after_transaction").cast("decimal(20,2)")
-            - F.col("running_net").cast("decimal(20,2)"))
+    diff = exact(F.col("customer_net_balance_after_transaction")) - exact(F.col("running_net"))
     return rows.withColumn("difference", diff).where(F.abs(F.col("difference")) > F.lit(tolerance)).select(
         "doc_id", "user_id", "customer_id",
         F.col("customer_net_balance_after_transaction").alias("stated_balance"),
@@ -108,7 +115,7 @@ def top_users_by_volume(current: DataFrame, k: int = 100) -> DataFrame:
     The ordering is a top-k: each task keeps k rows, the final merge k times
     the task count."""
     per_user = current.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.sum(F.col("amount").cast("decimal(18,2)")).cast("double").alias("total_amount"),
+        F.sum(exact(F.col("amount"))).cast("double").alias("total_amount"),
         F.count(F.lit(1)).alias("rows"))
     ranked = per_user.where(F.col("total_amount").isNotNull()) \
         .orderBy(F.col("total_amount").desc(), F.col("user_id").asc()).limit(k)
@@ -127,7 +134,7 @@ def _per_user(ledger: DataFrame) -> DataFrame:
     """Rows, exact amount and creation range per known user id, so that joins
     on users meet one row of each, however busy the user is."""
     return ledger.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.col("amount").cast("decimal(18,2)")).alias("amount"),
+        F.count(F.lit(1)).alias("rows"), F.sum(exact(F.col("amount"))).alias("amount"),
         F.min("creation_timestamp").alias("first_s"), F.max("creation_timestamp").alias("last_s"))
 
 
@@ -249,7 +256,7 @@ def payment_method_rollup(ledger: DataFrame) -> DataFrame:
     rows = with_month(ledger).select("month", entry_kind().alias("kind"), F.col("type").alias("method"), "amount")
     cube = rows.rollup("month", "kind", "method").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("amount").cast("decimal(18,2)")).cast("double").alias("amount"),
+        F.sum(exact(F.col("amount"))).cast("double").alias("amount"),
         F.grouping_id().alias("gid"))
     level = F.when(F.col("gid") == 0, 3).when(F.col("gid") == 1, 2).when(F.col("gid") == 3, 1).otherwise(0)
     return cube.select(level.cast("int").alias("level"), "month", "kind", "method", "rows", "amount")
@@ -264,7 +271,7 @@ def receivables_aging(balances: DataFrame, as_of: dt.date | str | None = None) -
               .when(age <= 30, "0-30").when(age <= 60, "31-60").when(age <= 90, "61-90").otherwise("91+"))
     return open_.withColumn("bucket", bucket).groupBy("user_id", "bucket").agg(
         F.count(F.lit(1)).alias("accounts"),
-        F.sum(F.col("net").cast("decimal(20,2)")).cast("double").alias("net_total"))
+        F.sum(exact(F.col("net"))).cast("double").alias("net_total"))
 
 
 def note_word_counts(current: DataFrame, doc_col: str = "data") -> DataFrame:
@@ -297,10 +304,10 @@ def customer_statements(current: DataFrame) -> DataFrame:
     months, a number bounded by the calendar."""
     rows = account_entries(current).withColumn(
         "month", D.month_start(D.epoch_to_date(F.col("creation_timestamp"))))
-    cents = F.coalesce(F.col("amount").cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
+    amount = F.coalesce(exact(F.col("amount")), F.lit(0).cast(EXACT))
     monthly = rows.groupBy("user_id", "customer_id", "month").agg(
-        F.sum(F.when(F.col("transaction_type") == "credit", cents).otherwise(0)).alias("credits"),
-        F.sum(F.when(F.col("transaction_type") == "debit", cents).otherwise(0)).alias("debits"),
+        F.sum(F.when(F.col("transaction_type") == "credit", amount).otherwise(0)).alias("credits"),
+        F.sum(F.when(F.col("transaction_type") == "debit", amount).otherwise(0)).alias("debits"),
         F.count(F.lit(1)).alias("entries"))
     w = Window.partitionBy("user_id", "customer_id").orderBy(F.col("month").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

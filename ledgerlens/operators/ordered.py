@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.config import materialize
+
 _B = "__bucket__"
 
 
@@ -105,3 +107,35 @@ def lower_quantile_int(df: DataFrame, keys: Sequence[str], value_col: str, q: fl
     picked = inside.where((F.col("__cum__") >= F.col("__rest__")) &
                           (F.col("__cum__") - F.col("__n__") < F.col("__rest__")))
     return picked.select(*keys, F.col("__v__").alias(out_col))
+
+
+def range_buckets(df: DataFrame, order_cols: Sequence[str], out_col: str = "range") -> DataFrame:
+    """Add ``out_col``: the number of the range that holds a row when all rows,
+    sorted by ``order_cols``, are cut into about equal parts. It serves as the
+    bucket of the other functions where no natural one exists, such as the
+    hour of a time. The result is checkpointed, since a second sampling could
+    cut elsewhere."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    return materialize(df.repartitionByRange(partitions, *order).withColumn(out_col, F.spark_partition_id()))
+
+
+def nearest(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], bucket: Column, value_col: str,
+            out_col: str, later: bool = False) -> DataFrame:
+    """Add ``out_col``: the last non-null ``value_col`` of the same key up to and
+    including this row in ``order_cols`` order (nulls first), or with ``later``
+    the first one from this row on. With two kinds of rows in one frame this is
+    an as-of join that pairs nothing."""
+    keys = list(keys)
+    pick, best = (F.first, F.min_by) if later else (F.last, F.max_by)
+    span = (Window.currentRow, Window.unboundedFollowing) if later else (Window.unboundedPreceding, Window.currentRow)
+    beyond = (1, Window.unboundedFollowing) if later else (Window.unboundedPreceding, -1)
+    staged = df.withColumn(_B, bucket)
+    inner = Window.partitionBy(*keys, _B).orderBy(*_order(order_cols)).rowsBetween(*span)
+    staged = staged.withColumn("__inner__", pick(value_col, ignorenulls=True).over(inner))
+    known = F.when(F.col(value_col).isNotNull(), F.struct(*order_cols))
+    ends = staged.groupBy(*keys, _B).agg(best(value_col, known).alias("__end__"))
+    across = Window.partitionBy(*keys).orderBy(F.col(_B).asc_nulls_first()).rowsBetween(*beyond)
+    ends = ends.select(*keys, _B, pick("__end__", ignorenulls=True).over(across).alias("__outer__"))
+    joined = _null_safe_join(staged, ends, [*keys, _B])
+    return joined.withColumn(out_col, F.coalesce("__inner__", "__outer__")).drop(_B, "__inner__", "__outer__")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import extract as X
+from ledgerlens.operators.ledger import exact
 from ledgerlens.sources import csv_drops as C
 from ledgerlens.streaming import tables as T
 
@@ -51,15 +52,16 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, max_files: int |
 
 def csv_autoload(spark: SparkSession, landing: str, target: str, checkpoint: str,
                  max_files: int | None = None) -> None:
-    """Parse transaction CSV files as they land (named ``<drop_id>.csv``) and
+    """Parse transaction CSV files as they land (named ``<drop_id>.csv``, or
+    any text file in a folder that ends in the drop id) and
     append their well-formed records to ``target/records``; malformed ones go
     to ``target/quarantine``. Each micro-batch writes under its batch id."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.csv") \
+    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.{csv,txt}").option("recursiveFileLookup", "true") \
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     files = reader.load(landing).select(
-        F.regexp_extract(F.col("path"), r"([0-9]+)\.csv$", 1).cast("bigint").alias("drop_id"),
+        F.regexp_extract(F.col("path"), r"([0-9]+)(?:\.csv|/[^/]*\.txt)$", 1).cast("bigint").alias("drop_id"),
         F.decode(F.col("content"), "UTF-8").alias("body"))
     parsed = files.mapInPandas(C._parse_batches, C.RECORD_SCHEMA)
 
@@ -93,10 +95,10 @@ def user_totals(spark: SparkSession, landing: str, target: str, checkpoint: str,
     versioned target table after every micro-batch."""
     rows = X.ledger_entries(parquet_stream(spark, landing, RAW_TRANSACTIONS, max_files))
     totals = rows.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.sum(F.when(F.col("transaction_type") == "credit", F.col("amount").cast("decimal(18,2)")))
+        F.sum(F.when(F.col("transaction_type") == "credit", exact(F.col("amount"))))
         .alias("credit_amount"),
         F.count_if(F.col("transaction_type") == "credit").alias("credit_rows"),
-        F.sum(F.when(F.col("transaction_type") == "debit", F.col("amount").cast("decimal(18,2)")))
+        F.sum(F.when(F.col("transaction_type") == "debit", exact(F.col("amount"))))
         .alias("debit_amount"),
         F.count_if(F.col("transaction_type") == "debit").alias("debit_rows"),
         F.count(F.lit(1)).alias("total_rows"))
@@ -150,7 +152,7 @@ def daily_volume(spark: SparkSession, landing: str, target: str, checkpoint: str
     rows = rows.withColumn("kind", X.entry_kind()).withWatermark("exported_at", watermark)
     agg = rows.groupBy(F.window("exported_at", "1 day"), "kind").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("amount").cast("decimal(18,2)")).cast("double").alias("amount"),
+        F.sum(exact(F.col("amount"))).cast("double").alias("amount"),
         F.approx_count_distinct("user_id", rsd).alias("users"))
     out = agg.select(F.to_date(F.col("window.start")).alias("day"), "kind", "rows", "amount", "users")
 

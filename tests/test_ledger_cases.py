@@ -33,7 +33,7 @@ def test_orphans_are_users_missing_from_the_export(spark, ledger):
 def test_city_volume_counts_each_user_once(spark, ledger):
     cities = spark.createDataFrame([("a", "Lagos"), ("b", "Lagos"), ("z", "Kano")], "user_id string, city string")
     got = {r.city: (r.users, r.rows, r.amount) for r in L.city_transaction_volume(ledger, cities).collect()}
-    assert got == {"Lagos": (2, 4, 13.13), None: (1, 1, None)}
+    assert got == {"Lagos": (2, 4, 13.125), None: (1, 1, None)}
 
 
 def test_cluster_needs_a_database_url():
