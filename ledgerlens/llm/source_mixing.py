@@ -113,7 +113,8 @@ def draw_mix(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORD
                 F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), "number", "slot"), F.col("shards")).alias("shard"),
                 permuted(F.pmod("slot", "blocks"), F.col("blocks"), F.lit(seed), F.col("number"),
                          F.floor(F.col("slot") / F.col("blocks"))).alias("block"))
-    return slots.join(passages, ["source_number", "block"]).where("before < most") \
+    # Slots come from a row per source, so Spark takes them for few and would send them to every task.
+    return slots.hint("merge").join(passages, ["source_number", "block"]).where("before < most") \
         .select("shard", "source_number", "slot", "row", "start", F.least("length", F.col("most") - F.col("before")).alias("length"))
 
 
@@ -152,7 +153,7 @@ def mix_documents(docs: DataFrame, text_col: str = "text", source_col: str = "so
     sized = rows.select(F.col("__row").alias("row"), F.col(source_col).cast("string").alias("source"),
                         F.size(words_of(text_of(text_col))).cast("bigint").alias("size"))
     targets = config.materialize(source_targets(sized, weights))
-    drawn = draw_mix(sized, targets).groupBy("row").agg(F.collect_list(F.struct("start", "length")).alias("__drawn"))
+    drawn = draw_mix(sized, targets).groupBy(F.col("row").alias("__drawn_row")).agg(F.collect_list(F.struct("start", "length")).alias("__drawn"))
     # Words with the white space before them; the passages of a document are cut from one split.
     words = F.regexp_extract_all(text_of(text_col), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
 
@@ -160,6 +161,6 @@ def mix_documents(docs: DataFrame, text_col: str = "text", source_col: str = "so
         chosen = F.slice(F.col("__words"), drawn["start"].cast("int") + 1, drawn["length"].cast("int"))
         return F.btrim(F.array_join(chosen, ""), F.lit(SPACES))
 
-    return rows.join(drawn, F.col("__row") == F.col("row")).withColumn("__words", words) \
+    return rows.join(drawn, F.col("__row") == F.col("__drawn_row")).withColumn("__words", words) \
         .withColumn("__text", F.explode(F.transform("__drawn", passage))) \
         .select(*(F.col("__text").alias(c) if c == text_col else F.col(c) for c in docs.columns))

@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 
 import pytest
@@ -69,3 +70,15 @@ def test_mixed_passages_come_from_their_documents(spark):
     rows = mixed.collect()
     assert rows and all(r.text and r.text in texts[r.doc_id] for r in rows)
     assert M.mix_report(documents(spark, [])).count() == 0 == M.mix_documents(documents(spark, [])).count()
+
+
+def test_other_columns_may_have_any_name(spark):
+    docs = documents(spark, [prose(i, 300) for i in range(6)]).withColumns({c: F.lit(c) for c in ("row", "slot", "size", "start", "target")})
+    assert M.mix_documents(docs).count() > 0 < M.mix_report(docs).count()
+
+
+def test_drawn_slots_are_never_sent_to_every_task(spark, capsys):
+    sized = spark.range(50).selectExpr("id AS row", "'web' AS source", "1000 AS size")
+    M.draw_mix(sized, M.source_targets(sized)).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"SortMergeJoin \[source_number#\d+L?, block#\d+L?\]", plan), plan
