@@ -55,46 +55,51 @@ def combine(left: int, right: int, right_length: int, base: int, prime: int) ->
     return (left * pow(base, right_length, prime) + right) % prime
 
 
-def fingerprint_texts(texts: pa.Array, primes: Sequence[int] = PRIMES, chunk: int = CHUNK) -> list[np.ndarray]:
-    """One hash per text and prime."""
-    data, offsets = W.text_bytes(texts)
+def cut_chunks(offsets: np.ndarray, chunk: int = CHUNK) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chunks of texts begin, and which chunk is the first of each text (both with one more for the end). An empty text is one chunk."""
     sizes = np.diff(offsets)
     chunks = np.maximum(-(-sizes // chunk), 1)
-    text = np.repeat(np.arange(len(sizes)), chunks)
-    starts = offsets[:-1][text] + W.ranges(np.zeros(len(sizes), np.int64), chunks) * chunk
-    ends = np.minimum(starts + chunk, offsets[1:][text])
-    first = np.cumsum(chunks) - chunks
+    starts = np.repeat(offsets[:-1], chunks) + W.ranges(np.zeros(len(sizes), np.int64), chunks) * chunk
+    return np.append(starts, offsets[-1]), np.append(0, np.cumsum(chunks))
+
+
+def fingerprint_texts(data: np.ndarray, bounds: np.ndarray, first: np.ndarray, primes: Sequence[int] = PRIMES) -> list[np.ndarray]:
+    """One hash per text and prime, from the chunks of ``cut_chunks``."""
     prints = []
     for base, prime in zip(BASES, primes):
-        hashes = chunk_hashes(data, starts, ends, base, prime)
-        whole = hashes[first]
-        for i in np.flatnonzero(chunks > 1).tolist():
+        hashes = chunk_hashes(data, bounds[:-1], bounds[1:], base, prime)
+        whole = hashes[first[:-1]]
+        for i in np.flatnonzero(np.diff(first) > 1).tolist():
             total = 0
-            for c in range(first[i], first[i] + chunks[i]):
-                total = combine(total, int(hashes[c]), int(ends[c] - starts[c]), base, prime)
+            for c in range(first[i], first[i + 1]):
+                total = combine(total, int(hashes[c]), int(bounds[c + 1] - bounds[c]), base, prime)
             whole[i] = total
         prints.append(whole)
     return prints
 
 
-def _fingerprinted(docs: DataFrame, id_col: str, text_col: str, primes: Sequence[int], with_text: bool) -> DataFrame:
-    """``(id, text_sha256, size, print[, text])`` for every row; null texts are empty."""
+def _fingerprinted(docs: DataFrame, id_col: str, text_col: str, primes: Sequence[int], with_chunks: bool) -> DataFrame:
+    """``(id, text_sha256, size, print[, chunks])`` for every row; null texts are empty."""
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.text_slices(batch):
-                low, *high = fingerprint_texts(part["text"], primes)
+                data, offsets = W.text_bytes(part["text"])
+                bounds, first = cut_chunks(offsets)
+                low, *high = fingerprint_texts(data, bounds, first, primes)
                 for h in high:
                     low = (h << 31) | low
-                columns = ["id", "text_sha256", "size"]
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in columns), pa.array(low)] + [part["text"]] * with_text,
-                                                 [*columns, "print"] + ["text"] * with_text)
+                columns = [part["id"], part["text_sha256"], part["size"], pa.array(low)]
+                if with_chunks:
+                    pieces = pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+                    columns.append(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pieces))
+                yield pa.RecordBatch.from_arrays(columns, ["id", "text_sha256", "size", "print"] + ["chunks"] * with_chunks)
 
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     chosen = docs.select(F.col(id_col).alias("id"), F.sha2(text, 256).alias("text_sha256"),
                          F.octet_length(text).alias("size"), text.alias("text"))
     kind = chosen.schema["id"].dataType.simpleString()
-    return chosen.mapInArrow(per_batch, f"id {kind}, text_sha256 string, size int, print bigint" + ", text string" * with_text)
+    return chosen.mapInArrow(per_batch, f"id {kind}, text_sha256 string, size int, print bigint" + ", chunks array<binary>" * with_chunks)
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -109,11 +114,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     spark = docs.sparkSession
     folder = config.fresh_work_path(spark, "exact_duplicates")
-    rows = _fingerprinted(docs, id_col, text_col, primes, with_text=False)
+    rows = _fingerprinted(docs, id_col, text_col, primes, with_chunks=False)
     rows = sinks.write_and_read(spark, rows, f"{folder}/prints")
     counts = rows.groupBy(*PRINT).agg(F.count(F.lit(1)).alias("n"))
 
-    texts = _fingerprinted(docs, id_col, text_col, primes, with_text=True).join(counts.where("n > 1").drop("n"), PRINT) \
+    texts = _fingerprinted(docs, id_col, text_col, primes, with_chunks=True).join(counts.where("n > 1").drop("n"), PRINT) \
         .withColumn("row", F.monotonically_increasing_id())
     texts = sinks.write_and_read(spark, texts, f"{folder}/nominated")
     alone = rows.join(counts.where("n = 1"), PRINT).select(
@@ -146,9 +151,7 @@ def _compare(texts: DataFrame, folder: str) -> DataFrame:
 
 def _chunks(texts: DataFrame) -> DataFrame:
     """One row per chunk of each text."""
-    last = F.greatest(F.ceil(F.length("text") / CHUNK), F.lit(1)).cast("int") - 1
-    return texts.withColumn("place", F.explode(F.sequence(F.lit(0), last))) \
-        .select("row", *PRINT, "place", F.substring("text", F.col("place") * CHUNK + 1, F.lit(CHUNK)).alias("chunk"))
+    return texts.select("row", *PRINT, F.posexplode("chunks").alias("place", "chunk"))
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

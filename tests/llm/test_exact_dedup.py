@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import exact_dedup as E
+from ledgerlens.llm import words as W
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -21,11 +22,17 @@ def test_groups_are_those_of_equal_texts(spark, primes):
 
 
 def test_hashes_of_chunks_combine_to_the_hash_of_the_text():
-    texts = pa.array(["", "a", "abc" * 100, "ü" * 33, None])
-    for whole, parts in zip(E.fingerprint_texts(texts), E.fingerprint_texts(texts, chunk=7)):
+    data, offsets = W.text_bytes(pa.array(["", "a", "abc" * 100, "ü" * 33, None]))
+    for whole, parts in zip(*(E.fingerprint_texts(data, *E.cut_chunks(offsets, chunk)) for chunk in (E.CHUNK, 7))):
         assert np.array_equal(whole, parts)
 
 
+def test_texts_of_many_chunks(spark):
+    long = "0123456789abcde\n" * (1 << 20)  # 16 MB
+    got = E.exact_duplicates(documents(spark, [long, long[:-1] + "x", long])).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in got) == [(0, 2, 2), (1, 1, 1), (2, 2, 2)]
+
+
 def test_repeated_rows_leave_one(spark):
     docs = documents(spark, ["same", "same", "same", "other", "other", None], ids=[1, 2, 2, None, None, None])
     kept = E.drop_duplicates(docs)
