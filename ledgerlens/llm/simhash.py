@@ -20,6 +20,7 @@ small. Copies share a fingerprint and are compared once, as one fingerprint.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,10 @@ from ledgerlens.sources import sinks
 MAX_BITS = 3
 SHINGLE_WORDS = 3
 HASH_SEED = 42
+#: Larger groups of fingerprints are split before they are compared.
+MOST_COMPARED = 2048
+
+_PAIRS_OF_PARTS = [a | b for a, b in combinations([0x3F, 0x3F << 6, 0x3F << 12, 0x7F << 18, 0x7F << 25], 2)]
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -113,12 +118,31 @@ def anchors_near(half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(places), np.concatenate(found)
 
 
+def split_groups(anchors: np.ndarray, prints: np.ndarray, most: int = MOST_COMPARED) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted groups and their fingerprints, with groups of over ``most`` split by further bits.
+
+    An anchor's last bit says which half it is near. Two fingerprints within
+    three bits agree in two of five parts of the other half, so they meet
+    again in the group of these two.
+    """
+    distinct, group, sizes = np.unique(anchors, return_inverse=True, return_counts=True)
+    large = sizes[group] > most
+    if not large.any():
+        return group, prints
+    other = (prints[large] >> (32 * (1 - (distinct[group[large]] & 1)))) & 0xFFFFFFFF
+    parts = [((group[large] * len(_PAIRS_OF_PARTS) + i + 1) << 32) | (other & bits) for i, bits in enumerate(_PAIRS_OF_PARTS)]
+    groups = np.concatenate([-1 - group[~large], *parts])
+    order = np.argsort(groups, kind="stable")
+    return groups[order], np.concatenate([prints[~large], *[prints[large]] * len(parts)])[order]
+
+
 def link_groups(groups: np.ndarray, prints: np.ndarray, max_bits: int = MAX_BITS) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect whatever fingerprints of a group are within ``max_bits``, directly or over others.
 
     ``groups`` is sorted. Row i is compared with row i + 1, i + 2 and so on of
     its group. A link inside an already connected part is left out, so a group
-    of n rows gives fewer than n links, not one per pair.
+    of n rows gives fewer than n links, not one per pair. A group that has
+    become one part is left alone from then on.
     """
     bits = prints.view(np.uint64)  # a bit count of signed numbers would leave out the sign
     parent = np.arange(len(prints))
@@ -136,6 +160,10 @@ def link_groups(groups: np.ndarray, prints: np.ndarray, max_bits: int = MAX_BITS
         if len(near):
             while (parent[parent] != parent).any():
                 parent = parent[parent]
+        if lag & (lag - 1) == 0 and len(rows) > 1000:  # now and then
+            begins = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
+            apart = np.repeat(np.maximum.reduceat(parent, begins) != np.minimum.reduceat(parent, begins), np.diff(np.append(begins, len(groups))))
+            rows = rows[apart[rows]]
         lag += 1
     pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
     return prints[pairs[:, 0]], prints[pairs[:, 1]]
@@ -169,7 +197,7 @@ def near_links(prints: DataFrame) -> DataFrame:
         yield linked(anchors, values)
 
     def linked(anchors: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        a, b = link_groups(anchors, values)
+        a, b = link_groups(*split_groups(anchors, values))
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -56,6 +56,23 @@ def test_links_connect_everything_within_three_bits(spark):
     assert label == components({v: v for v in values})
 
 
+def test_large_groups_are_split_without_losing_a_link():
+    draw = np.random.default_rng(8)
+    for side in (0, 1):
+        other = np.unique(draw.integers(0, 1 << 32, 60)[:, None] ^ np.bitwise_or.reduce(1 << draw.integers(0, 32, (60, 6, 3)), axis=2))
+        prints = np.sort((other << (32 * (1 - side))) | (5 << (32 * side)))
+        anchors = np.full(len(prints), 10 + side)
+        labels = []
+        for most in (20, 10_000):
+            label = {p: p for p in prints.tolist()}
+            links = list(zip(*(x.tolist() for x in simhash.link_groups(*simhash.split_groups(anchors, prints, most)))))
+            for _ in range(len(other)):
+                for a, b in links:
+                    label[a] = label[b] = min(label[a], label[b])
+            labels.append(label)
+        assert labels[0] == labels[1] and len(set(labels[0].values())) < len(prints)
+
+
 def test_every_word_is_within_two_bits_of_its_anchors():
     half = np.random.default_rng(1).integers(0, 1 << 31, 200)
     place, anchor = simhash.anchors_near(half)
