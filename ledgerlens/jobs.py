@@ -10,6 +10,7 @@ subfolder unless a run id is given.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,14 @@ from ledgerlens.functions import dates as D
 from ledgerlens.functions import json as J
 from ledgerlens.functions import text as T
 from ledgerlens.operators import app_events as A
+from ledgerlens.operators import drift as DR
 from ledgerlens.operators import extract as X
 from ledgerlens.operators import features as FT
 from ledgerlens.operators import graph as G
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import ml as ML
 from ledgerlens.operators import nested as N
+from ledgerlens.operators import privacy as PR
 from ledgerlens.operators import quality as Q
 from ledgerlens.operators import received as R
 from ledgerlens.operators import releases as RL
@@ -742,3 +745,21 @@ def entry_faults_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_restatements(spark: SparkSession, data_dir: str, close_days: int = 5) -> DataFrame:
     """Ledger totals of each month when it was closed and now."""
     return RS.month_restatements(*_tables(spark, data_dir, "transactions"), close_days)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, old_as_of="2022-01-01", new_as_of=AS_OF) -> DataFrame:
+    """How far each user feature has shifted between two dates."""
+    old, new = (user_features_as_of(spark, data_dir, as_of=day) for day in (old_as_of, new_as_of))
+    features = [c for c in old.columns if c not in ("user_id", "user_last_activity", "created_at")]
+    return DR.feature_drift(old, new, features)
+
+
+def pseudonymized_exports(spark: SparkSession, data_dir: str, secret: str | None = None, output: str | None = None) -> DataFrame:
+    """The three exports for outside analysts, with pseudonyms for ids; returns
+    the shared transactions. Without ``secret`` a new one is drawn and
+    forgotten, so later exports cannot be joined to this one."""
+    users, tx, events = _tables(spark, data_dir, "users", "transactions", "analytics")
+    output = output or config.fresh_work_path(spark, "pseudonymized_exports")
+    for name, table in PR.pseudonymize(users, tx, events, secret or secrets.token_hex(32)).items():
+        sinks.parquet_sink(table, f"{output}/{name}")
+    return spark.read.parquet(f"{output}/transactions")
