@@ -27,6 +27,8 @@ from ledgerlens.llm import words as W
 from ledgerlens.sources import sinks
 
 CHUNK = 1 << 16
+#: Text that a task hashes at a time, which bounds its memory.
+SLICE_BYTES = 1 << 20
 #: The two largest primes below 2**31, and a base for each.
 PRIMES = (2147483647, 2147483629)
 BASES = (1103515245, 1567083221)
@@ -83,7 +85,7 @@ def _fingerprinted(docs: DataFrame, id_col: str, text_col: str, primes: Sequence
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in W.text_slices(batch):
+            for part in W.text_slices(batch, max_bytes=SLICE_BYTES):
                 data, offsets = W.text_bytes(part["text"])
                 bounds, first = cut_chunks(offsets)
                 low, *high = fingerprint_texts(data, bounds, first, primes)

@@ -28,6 +28,9 @@ from ledgerlens.llm import words as W
 MOST_TEXTS = 4000
 MOST_LINES = 64
 
+#: Text that a task labels at a time, which bounds its memory.
+SLICE_BYTES = 1 << 20
+
 #: Kinds of bytes whose shares describe a line. Bytes beyond ASCII are letters.
 _KINDS = (" \t\v\f\r", "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ".,;:'\"-()?", "!", "#*$%&", "|<>{}[]\\/=_~^@+`")
 _KIND = np.zeros(256, dtype=np.int64)
@@ -147,7 +150,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in W.text_slices(batch):
+            for part in W.text_slices(batch, max_bytes=SLICE_BYTES):
                 values, _, first = line_features(*W.text_bytes(part["text"]))
                 lines = np.diff(first)
                 taken = np.minimum(lines, most_lines)
@@ -180,7 +183,7 @@ def with_quality(docs: DataFrame, model: LineCrf, text_col: str = "text", score_
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
         scores = [np.zeros(0)]
-        for part in W.text_slices(pa.RecordBatch.from_arrays([texts], ["text"])):
+        for part in W.text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), max_bytes=SLICE_BYTES):
             features, size, first = line_features(*W.text_bytes(part["text"]))
             chance, _ = label_chances(model, features, first)
             weight = size + 1e-6
