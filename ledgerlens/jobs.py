@@ -23,6 +23,7 @@ from ledgerlens.functions import json as J
 from ledgerlens.functions import text as T
 from ledgerlens.operators import app_events as A
 from ledgerlens.operators import drift as DR
+from ledgerlens.operators import edits as ED
 from ledgerlens.operators import extract as X
 from ledgerlens.operators import features as FT
 from ledgerlens.operators import graph as G
@@ -33,6 +34,8 @@ from ledgerlens.operators import privacy as PR
 from ledgerlens.operators import quality as Q
 from ledgerlens.operators import received as R
 from ledgerlens.operators import releases as RL
+from ledgerlens.operators import reminders as RM
+from ledgerlens.operators import repayment as RP
 from ledgerlens.operators import restatements as RS
 from ledgerlens.operators import settlement as ST
 from ledgerlens.operators import sketches as S
@@ -677,11 +680,27 @@ def churn_prediction(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon_da
     examples = sinks.write_and_read(spark, ML.churn_examples(X.ledger_entries(tx), as_of, horizon_days),
                                     config.fresh_work_path(spark, "churn_examples"))
     scores, model, auc = ML.train_churn(examples, seed)
-    path = model_path or config.fresh_work_path(spark, "churn_model")
-    model.write().overwrite().save(path)
+    _save_model(spark, model, auc, model_path or config.fresh_work_path(spark, "churn_model"))
+    return scores
+
+
+def repayment_prediction(spark: SparkSession, data_dir: str, as_of=AS_OF, horizon_days: int = 60, seed: int = 42,
+                         model_path: str | None = None) -> DataFrame:
+    """Predict for every credit whether the customer repays it within the
+    horizon; saves the model and a report with the test ROC AUC next to it."""
+    examples = sinks.write_and_read(spark, RP.credit_examples(_current_ledger(spark, data_dir), as_of, horizon_days),
+                                    config.fresh_work_path(spark, "repayment_examples"))
+    scores, model, auc = RP.train_repayment(examples, seed)
+    _save_model(spark, model, auc, model_path or config.fresh_work_path(spark, "repayment_model"))
+    return scores
+
+
+def _save_model(spark: SparkSession, model, auc: float | None, path: str) -> None:
+    """Save a fitted pipeline, if there is one, and its test ROC AUC below it."""
+    if model is not None:
+        model.write().overwrite().save(path)
     spark.createDataFrame([(float(auc) if auc is not None else None,)], "test_roc_auc DOUBLE") \
         .write.mode("overwrite").json(f"{path}/report")
-    return scores
 
 
 # ---------------------------------------------------------------- column-level operators
@@ -742,6 +761,17 @@ def entry_faults_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return RL.entry_faults_by_release(V.current_versions(tx, versions_col=None), events)
 
 
+def entry_edit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of a ledger entry that changed after its first export."""
+    return ED.entry_edit_log(*_tables(spark, data_dir, "transactions"))
+
+
+def reminder_effect(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = 7) -> DataFrame:
+    """Repayments in the week before and the week after payment reminders."""
+    (events,) = _tables(spark, data_dir, "analytics")
+    return RM.reminder_effect(_current_ledger(spark, data_dir), events, as_of, days)
+
+
 def month_restatements(spark: SparkSession, data_dir: str, close_days: int = 5) -> DataFrame:
     """Ledger totals of each month when it was closed and now."""
     return RS.month_restatements(*_tables(spark, data_dir, "transactions"), close_days)

@@ -1,6 +1,6 @@
-"""Models over the ledger: behaviour segments and churn scores.
+"""Models over the ledger: behaviour segments, churn scores and repayment of credits.
 
-Both use Spark ML estimators on assembled feature vectors, so training and
+All use Spark ML estimators on assembled feature vectors, so training and
 scoring are distributed; only model coefficients or trees reach the driver.
 """
 
@@ -14,7 +14,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import dates as D
@@ -102,17 +102,28 @@ CHURN_INPUTS = ["entries", "entries_30d", "entries_60d", "entries_120d", "days_s
 def train_churn(examples: DataFrame, seed: int = 42) -> tuple[DataFrame, object, float | None]:
     """Fit gradient-boosted trees on non-test users; score everyone. Returns
     scores, the fitted pipeline and the test ROC AUC (None if undefined)."""
-    pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=CHURN_INPUTS, outputCol="vec"),
-        GBTClassifier(featuresCol="vec", labelCol="label", maxIter=40, maxDepth=4, seed=seed),
-    ])
-    model = pipe.fit(examples.where(~F.col("is_test")))
-    scored = model.transform(examples).withColumn("churn_probability", vector_to_array("probability")[1])
+    scored, model, auc = boosted_trees(examples, ~F.col("is_test"), CHURN_INPUTS, "churn_probability", maxIter=40, maxDepth=4, seed=seed)
+    return scored.select("user_id", F.col("label").cast("int"), "churn_probability", "is_test"), model, auc
+
+
+def boosted_trees(examples: DataFrame, learns: Column, inputs: list[str], out_col: str,
+                  **settings) -> tuple[DataFrame, object | None, float | None]:
+    """Fit gradient-boosted trees with these settings on the examples that meet ``learns`` and add
+    ``out_col``, the probability of label 1, to all of them. Also returns the
+    fitted pipeline and the ROC AUC of the ``is_test`` rows (None if they lack
+    a label). Without an example to learn from, there is no model and every
+    probability is 0.5."""
+    learned = examples.where(learns)
+    if learned.isEmpty():
+        return examples.withColumn(out_col, F.lit(0.5)), None, None
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=inputs, outputCol="vec"),
+        GBTClassifier(featuresCol="vec", labelCol="label", **settings),
+    ]).fit(learned)
+    scored = model.transform(examples).withColumn(out_col, vector_to_array("probability")[1])
     test = scored.where(F.col("is_test"))
-    labels = test.agg(F.countDistinct("label").alias("n")).first()["n"]
     auc = None
-    if labels == 2:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label",
+    if test.agg(F.countDistinct("label").alias("n")).first()["n"] == 2:
+        auc = BinaryClassificationEvaluator(rawPredictionCol=out_col, labelCol="label",
                                             metricName="areaUnderROC").evaluate(test)
-    out = scored.select("user_id", F.col("label").cast("int"), "churn_probability", "is_test")
-    return out, model, auc
+    return scored, model, auc

@@ -52,18 +52,24 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], b
     """Add ``out_col``: the sum of ``value_col`` over the rows of the same key
     up to and including this one, in ``order_cols`` order (nulls first).
     The order must be total within a key for the result to be deterministic."""
+    return running_sums(df, keys, order_cols, bucket, {out_col: F.col(value_col)})
+
+
+def running_sums(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], bucket: Column,
+                 values: dict[str, Column]) -> DataFrame:
+    """:func:`running_sum` of several values in one pass, named by the keys of ``values``."""
     keys = list(keys)
-    staged = df.withColumn(_B, bucket)
+    staged = df.withColumns({_B: bucket, **{f"__value_{c}__": v for c, v in values.items()}})
     w = Window.partitionBy(*keys, _B).orderBy(*_order(order_cols)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    staged = staged.withColumn("__inner__", F.sum(value_col).over(w))
-    totals = staged.groupBy(*keys, _B).agg(F.sum(value_col).alias("__total__"))
+    totals = staged.groupBy(*keys, _B).agg(*[F.sum(f"__value_{c}__").alias(f"__total_{c}__") for c in values])
+    staged = staged.withColumns({f"__value_{c}__": F.sum(f"__value_{c}__").over(w) for c in values})
     wb = Window.partitionBy(*keys).orderBy(F.col(_B).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, _B, F.sum("__total__").over(wb).alias("__offset__"))
+    offsets = totals.select(*keys, _B, *[F.sum(f"__total_{c}__").over(wb).alias(f"__offset_{c}__") for c in values])
     joined = _null_safe_join(staged, offsets, [*keys, _B])
-    total = F.coalesce(F.col("__offset__"), F.lit(0)) + F.col("__inner__")
-    return joined.withColumn(out_col, total).drop(_B, "__inner__", "__offset__")
+    joined = joined.withColumns({c: F.coalesce(F.col(f"__offset_{c}__"), F.lit(0)) + F.col(f"__value_{c}__") for c in values})
+    return joined.drop(_B, *[f"__{part}_{c}__" for c in values for part in ("value", "offset")])
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

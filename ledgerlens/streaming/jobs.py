@@ -17,12 +17,16 @@ how a scheduled run or a restart after a stop consumes a backlog.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlens.operators import extract as X
-from ledgerlens.operators.ledger import exact
+from ledgerlens.operators.ledger import account_entries, exact
 from ledgerlens.sources import csv_drops as C
 from ledgerlens.streaming import tables as T
 
@@ -138,6 +142,44 @@ def dedupe_stream(spark: SparkSession, landing: str, target: str, checkpoint: st
     run_available(parquet_stream(spark, landing, RAW_TRANSACTIONS, max_files).writeStream.foreachBatch(write), checkpoint)
 
 
+# ---------------------------------------------------------------- credit alerts
+
+ALERT = "doc_id STRING, user_id STRING, customer_id STRING, alerted_at TIMESTAMP, balance DECIMAL(38,2)"
+
+
+def credit_alerts(spark: SparkSession, landing: str, entries: str, target: str, checkpoint: str,
+                  limit: int = 10_000, max_files: int | None = None) -> None:
+    """Append an alert to ``target`` for every entry that lifts what a customer
+    owes a shopkeeper from at most ``limit`` to more.
+
+    One stream passes each landed document once, to ``entries``; a second one
+    reads these and keeps the balance of every account as keyed state. The
+    second starts when the first has finished, so it never reads a batch that
+    is still to be written again. The file sink records which files belong to
+    finished batches, so no alert is lost or repeated after a stop. An
+    account's entries of one micro-batch are sorted in one task.
+    """
+    dedupe_stream(spark, landing, entries, f"{checkpoint}/entries", max_files)
+    if not _exists(spark, entries):
+        return
+    passed = parquet_stream(spark, entries, RAW_TRANSACTIONS).select("doc_id", "timestamp", "data", "exported_at")
+    moves = account_entries(X.ledger_entries(passed)).select(
+        "doc_id", "user_id", "customer_id", "exported_at", F.round("signed", 2).cast("decimal(38,2)").alias("signed"))
+
+    def rises(account: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches)).sort_values(["exported_at", "doc_id"])
+        before = state.get[0] if state.exists else Decimal(0)
+        after = rows["signed"].cumsum() + before
+        state.update((after.iloc[-1],))
+        alert = (after > limit) & (after.shift(fill_value=before) <= limit)
+        yield rows.assign(balance=after, alerted_at=rows["exported_at"])[alert][["doc_id", "user_id", "customer_id", "alerted_at", "balance"]]
+
+    alerts = moves.groupBy("user_id", "customer_id").applyInPandasWithState(
+        rises, ALERT, "balance DECIMAL(38,2)", "append", GroupStateTimeout.NoTimeout)
+    shaped = alerts.withColumn("balance", F.col("balance").try_cast("decimal(18,2)"))
+    run_available(shaped.writeStream.format("parquet").option("path", target), f"{checkpoint}/alerts")
+
+
 # ---------------------------------------------------------------- watermarked daily volume
 
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+import random
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
@@ -46,6 +48,37 @@ def test_dedupe_stream_keeps_first_arrival(spark):
     assert got == {"a": 1, "b": 1, "c": 2, "d": 3, "e": 4}
 
 
+def test_alerts_once_per_rise_above_the_limit(spark):
+    draw = random.Random(8)
+    # Made-up entries: documents come again later, some with another account.
+    rows = [(f"d{draw.randrange(400):03}", draw.choice([1, 1, 2, 3, 3, 4]), draw.choice(["a", "b", None]), draw.choice(["x", "y"]),
+             draw.choice(["credit", "credit", "debit", "gift"]), draw.choice([None, "0.005", 12.345, 40, 90, -20])) for _ in range(600)]
+    rows += [("huge", 1, "c", "x", "credit", 1e17), ("more", 2, "c", "x", "credit", 1)]
+    data = [(d, "2021-01-01", json.dumps({"user_id": u, "customer_id": c, "transaction_type": t, "amount": a}), dt.datetime(2021, 1, day))
+            for d, day, u, c, t, a in rows]
+    df = spark.createDataFrame(data, S.RAW_TRANSACTIONS)
+    seen, balances, want = set(), {}, {}
+    for doc_id, _, text, at in sorted(data, key=lambda r: (r[3], r[0], r[2])):
+        d = json.loads(text)
+        if doc_id in seen or seen.add(doc_id) or not d["user_id"] or d["transaction_type"] == "gift":
+            continue
+        account = (d["user_id"], d["customer_id"])
+        amount = Decimal(str(d["amount"] or 0)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        before = balances.get(account, 0)
+        balances[account] = before + (amount if d["transaction_type"] == "credit" else -amount)
+        if before <= 100 < balances[account]:
+            want[doc_id] = (*account, at, balances[account] if balances[account] < 10**16 else None)
+    base = config.fresh_work_path(spark, "t_alerts")
+
+    def run():
+        S.credit_alerts(spark, f"{base}/in", f"{base}/entries", f"{base}/out", f"{base}/ck", limit=100)
+
+    _land_in_slices(spark, df, f"{base}/in", run)
+    run()
+    got = spark.read.parquet(f"{base}/out").collect()
+    assert len(got) == len(want) > 5 and {r.doc_id: tuple(r)[1:] for r in got} == want
+
+
 def test_feature_refresh_equals_batch(spark, sf001):
     base = config.fresh_work_path(spark, "t_refresh")
     names = ("transactions", "users", "analytics")
