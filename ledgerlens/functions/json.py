@@ -36,6 +36,14 @@ STRICT_JSON = {
 # A number as Spark renders a JSON number leaf, or a quoted plain decimal.
 PLAIN_NUMBER = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\s*$"
 
+# A code point that is no character and so stands in no text.
+_MARK = "\ufdd0"
+_STRING = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")'
+# Signs of a number that readers rewrite: an exponent, a final or leading zero, many digits. Most documents have none.
+_REWRITTEN = r"[:,\[\s](?:-0|[0-9.-]+[eE]|[0-9-]+\.[0-9]*0[^0-9]|-?0\.00|-?[0-9]{7,}\.|[0-9.-]{16})"
+_FRAGILE_NUMBER = (r"(?<=[:,\[\s])(?=-0|[0-9-]++[.eE]|-?[0-9]{19})"
+                   r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?=\s*+[,\]}])")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -94,6 +102,21 @@ def parse_top(doc: Column, paths: Iterable[Sequence[str]]) -> Column:
     return F.from_json(doc, schema, STRICT_JSON)
 
 
+def quote_numbers(doc: Column) -> Column:
+    """The document with every fraction, exponent and very long number as a
+    marked string, which readers pass on as written; they rewrite numbers (4.50
+    as 4.5). :func:`as_written` takes the marks off again. Only complete numbers
+    where a value may stand are quoted, so a broken document stays broken."""
+    marked = F.regexp_replace(doc, f"(?s){_STRING}|{_FRAGILE_NUMBER}", f"$1{_MARK}$2{_MARK}")
+    quoted = F.regexp_replace(F.replace(marked, F.lit(_MARK * 2), F.lit("")), f"{_MARK}([^{_MARK}]+){_MARK}", f'"{_MARK}$1"')
+    return F.when(doc.rlike(_REWRITTEN) & ~doc.contains(_MARK), quoted).otherwise(doc)
+
+
+def as_written(text: Column) -> Column:
+    """A value read from a document of :func:`quote_numbers`, numbers inside arrays and objects included."""
+    return F.regexp_replace(text, f'"?{_MARK}(-?[0-9][-+.0-9eE]*)"?', "$1")
+
+
 def valid_document(doc: Column, top: Column | None = None) -> Column:
     """True when doc is a strictly valid JSON object, false otherwise (never null).
 

@@ -93,10 +93,10 @@ def project_documents(df: DataFrame, spec: Sequence[J.Field], doc_col: str = "da
     """Add ``out_col``: the document projected on the spec as a struct of
     uncast text, null for a null or invalid document. Parsed once."""
     parsed = "__parsed__"
-    staged = parse_once(df, J.parse_top(F.col(doc_col), [f.path for f in spec]), parsed)
+    staged = parse_once(df, J.parse_top(J.quote_numbers(F.col(doc_col)), [f.path for f in spec]), parsed)
     valid = J.valid_document(F.col(doc_col), F.col(parsed))
     raw = J.path_values(F.col(parsed), [f.path for f in spec])
-    record = F.when(valid, F.struct(*[raw[f.path].alias(f.name) for f in spec]))
+    record = F.when(valid, F.struct(*[J.as_written(raw[f.path]).alias(f.name) for f in spec]))
     return staged.withColumn(out_col, record).drop(parsed)
 
 
@@ -107,9 +107,9 @@ def read_path(df: DataFrame, path: str | Sequence[str], doc_col: str = "data", o
     allow_duplicate_keys(df.sparkSession)
     keys = tuple(path.split(".")) if isinstance(path, str) else tuple(path)
     parsed = "__parsed__"
-    staged = parse_once(df, J.parse_top(F.col(doc_col), [keys]), parsed)
+    staged = parse_once(df, J.parse_top(J.quote_numbers(F.col(doc_col)), [keys]), parsed)
     valid = J.valid_document(F.col(doc_col), F.col(parsed))
-    cols = {out_col: F.when(valid, J.path_values(F.col(parsed), [keys])[keys])}
+    cols = {out_col: F.when(valid, J.as_written(J.path_values(F.col(parsed), [keys])[keys]))}
     if present_col:
         parent = F.try_parse_json(doc_col)
         for key in keys[:-1]:

@@ -107,3 +107,18 @@ def test_flatten_documents_wide(spark):
     assert rows["d2"].id is None
     with pytest.raises(ValueError, match="collide"):
         N.flatten_documents_wide(_users(spark, '{"a_b":1,"a":{"b":2}}'))
+
+
+def test_numbers_stay_as_written(spark):
+    long = "123456789012345678901234567890123456789012345678901"
+    values = ["4.50", "1e5", "1.0", "-0", "0.0001", "12345678.5", "1E-7", long, "7", '[1.0,{"a":2.50},"3.0 \\" 4.0"]', "true"]
+    texts = [f'{{"x": "1.50, 2.0", "rating": {{"stars" : {v} }}, "y":[ 2.0 ]}}' for v in values]
+    broken = ['{"rating": {"stars": 01.0}}', '{"rating": {"stars": 1.}}', '{1.0: 2}', '{"rating": {"stars": 1.0 2.0}}', '{"rating": {"stars": 4.50']
+    df = spark.createDataFrame([(str(i), t, None) for i, t in enumerate(texts + broken)], "doc_id string, data string, exported_at timestamp")
+    want = {str(i): v for i, v in enumerate(values)} | {str(len(values) + i): None for i in range(len(broken))}
+    assert {r.doc_id: r.value for r in X.read_path(df, "rating.stars").collect()} == want
+    records = X.project_documents(df, J.USER_SPEC).collect()
+    assert {r.doc_id: r.record and r.record.rating for r in records} == want
+    flat = {(r.doc_id, r.key): r.value for r in N.flatten_full_path(df).collect()}
+    assert {k: v for (k, key), v in flat.items() if key == "rating_stars"} == {k: v for k, v in want.items() if v is not None}
+    assert {v for (_, key), v in flat.items() if key == "x"} == {"1.50, 2.0"} and {v for (_, key), v in flat.items() if key == "y"} == {"[2.0]"}
