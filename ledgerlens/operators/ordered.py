@@ -133,15 +133,17 @@ def nearest(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], bucke
     the first one from this row on. With two kinds of rows in one frame this is
     an as-of join that pairs nothing."""
     keys = list(keys)
-    pick, best = (F.first, F.min_by) if later else (F.last, F.max_by)
-    span = (Window.currentRow, Window.unboundedFollowing) if later else (Window.unboundedPreceding, Window.currentRow)
-    beyond = (1, Window.unboundedFollowing) if later else (Window.unboundedPreceding, -1)
+    # The first one from here on is the last one up to here in reverse order. Frames that
+    # reach to the end would be gone through anew for every row.
+    best = F.min_by if later else F.max_by
+    order = [F.col(c).desc_nulls_last() for c in order_cols] if later else _order(order_cols)
+    buckets = F.col(_B).desc_nulls_last() if later else F.col(_B).asc_nulls_first()
     staged = df.withColumn(_B, bucket)
-    inner = Window.partitionBy(*keys, _B).orderBy(*_order(order_cols)).rowsBetween(*span)
-    staged = staged.withColumn("__inner__", pick(value_col, ignorenulls=True).over(inner))
+    inner = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged = staged.withColumn("__inner__", F.last(value_col, ignorenulls=True).over(inner))
     known = F.when(F.col(value_col).isNotNull(), F.struct(*order_cols))
     ends = staged.groupBy(*keys, _B).agg(best(value_col, known).alias("__end__"))
-    across = Window.partitionBy(*keys).orderBy(F.col(_B).asc_nulls_first()).rowsBetween(*beyond)
-    ends = ends.select(*keys, _B, pick("__end__", ignorenulls=True).over(across).alias("__outer__"))
+    across = Window.partitionBy(*keys).orderBy(buckets).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(*keys, _B, F.last("__end__", ignorenulls=True).over(across).alias("__outer__"))
     joined = _null_safe_join(staged, ends, [*keys, _B])
     return joined.withColumn(out_col, F.coalesce("__inner__", "__outer__")).drop(_B, "__inner__", "__outer__")

@@ -53,3 +53,16 @@ def test_lower_quantile_int(spark):
         by_key.setdefault(k, []).append(t % 100_000)
     expect = {k: sorted(ts)[(len(ts) + 1) // 2 - 1] for k, ts in by_key.items()}
     assert got == expect
+
+
+def test_next_value_never_reads_to_the_end_for_every_row(spark):
+    rows, df = _data(spark)
+    df = df.withColumn("seen", F.when(F.col("v") > 60, F.col("v")))
+    found = O.nearest(df, ["k"], ["t", "id"], (F.col("t") / 3600).cast("bigint"), "seen", "next", later=True)
+    assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+    expect, after = {}, {}
+    for k, t, i, v in sorted(rows, key=lambda r: (r[0], r[1], r[2]), reverse=True):
+        if v > 60:
+            after[k] = v
+        expect[i] = after.get(k)
+    assert {r.id: r.next for r in found.collect()} == expect
