@@ -55,24 +55,27 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, max_files: int |
 
 
 def csv_autoload(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                 max_files: int | None = None) -> None:
+                 max_files: int | None = None, max_bytes: int = 1 << 30) -> None:
     """Parse transaction CSV files as they land (named ``<drop_id>.csv``, or
     any text file in a folder that ends in the drop id) and
     append their well-formed records to ``target/records``; malformed ones go
-    to ``target/quarantine``. Each micro-batch writes under its batch id."""
+    to ``target/quarantine``. Each micro-batch writes under its batch id and
+    takes up to ``max_bytes`` of files, so many small files need few of them,
+    or up to ``max_files`` files if that is given."""
     reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.{csv,txt}").option("recursiveFileLookup", "true") \
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", max_bytes)
     files = reader.load(landing).select(
         F.regexp_extract(F.col("path"), r"([0-9]+)(?:\.csv|/[^/]*\.txt)$", 1).cast("bigint").alias("drop_id"),
         F.decode(F.col("content"), "UTF-8").alias("body"))
     parsed = files.mapInPandas(C._parse_batches, C.RECORD_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         recs = C.records(batch, ["doc_id", "timestamp", "data"])
         recs.write.mode("overwrite").parquet(os.path.join(target, "records", f"batch={batch_id}"))
         C.quarantine(batch).write.mode("overwrite").parquet(os.path.join(target, "quarantine", f"batch={batch_id}"))
+        batch.unpersist()
 
     run_available(parsed.writeStream.foreachBatch(write), checkpoint)
 
