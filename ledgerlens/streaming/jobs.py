@@ -16,17 +16,16 @@ how a scheduled run or a restart after a stop consumes a backlog.
 
 from __future__ import annotations
 
+import math
 import os
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ledgerlens.config import materialize
 from ledgerlens.operators import extract as X
-from ledgerlens.operators.ledger import account_entries, exact
+from ledgerlens.operators import ordered as O
+from ledgerlens.operators.ledger import HOUR, account_entries, exact
 from ledgerlens.sources import csv_drops as C
 from ledgerlens.streaming import tables as T
 
@@ -147,7 +146,8 @@ def dedupe_stream(spark: SparkSession, landing: str, target: str, checkpoint: st
 
 # ---------------------------------------------------------------- credit alerts
 
-ALERT = "doc_id STRING, user_id STRING, customer_id STRING, alerted_at TIMESTAMP, balance DECIMAL(38,2)"
+ALERT = "doc_id STRING, user_id STRING, customer_id STRING, alerted_at TIMESTAMP, balance DECIMAL(18,2)"
+ACCOUNT = ["user_id", "customer_id"]
 
 
 def credit_alerts(spark: SparkSession, landing: str, entries: str, target: str, checkpoint: str,
@@ -155,32 +155,42 @@ def credit_alerts(spark: SparkSession, landing: str, entries: str, target: str,
     """Append an alert to ``target`` for every entry that lifts what a customer
     owes a shopkeeper from at most ``limit`` to more.
 
-    One stream passes each landed document once, to ``entries``; a second one
-    reads these and keeps the balance of every account as keyed state. The
-    second starts when the first has finished, so it never reads a batch that
-    is still to be written again. The file sink records which files belong to
-    finished batches, so no alert is lost or repeated after a stop. An
-    account's entries of one micro-batch are sorted in one task.
+    One stream passes each landed document once, to ``entries``. A second one
+    reads these, adds running sums to the balances that earlier micro-batches
+    left and writes the alerts and new balances under its batch id, below
+    ``checkpoint``. A third one delivers the alerts. Each starts when the one
+    before has finished, so it never reads a batch that is still to be written
+    again. The file sink records which files belong to finished batches, so no
+    alert is lost or repeated after a stop.
     """
+    balances, risen = f"{checkpoint}/tables/balances", f"{checkpoint}/tables/alerts"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Undated entries come last.
+        at = F.coalesce(F.unix_micros("exported_at"), F.lit(2**63 - 1))
+        moves = materialize(account_entries(X.ledger_entries(batch)).select(
+            "doc_id", *ACCOUNT, "exported_at", at.alias("at"), F.round("signed", 2).cast("decimal(38,2)").alias("signed")))
+        before = T.read_version(spark, balances, before=batch_id)
+        if before is None:
+            before = spark.createDataFrame([], "user_id STRING, customer_id STRING, balance DECIMAL(38,2)")
+        hour = F.floor(F.col("at") / F.lit(HOUR * 1_000_000))
+        after = O.running_sum(moves, ACCOUNT, ["at", "doc_id"], hour, "signed", "moved").join(before, ACCOUNT, "left") \
+            .withColumn("balance", F.coalesce("balance", F.lit(0)) + F.col("moved"))
+        after.where((F.col("balance") > limit) & (F.col("balance") - F.col("signed") <= limit)) \
+            .select("doc_id", *ACCOUNT, F.col("exported_at").alias("alerted_at"), F.col("balance").try_cast("decimal(18,2)").alias("balance")) \
+            .write.mode("overwrite").parquet(f"{risen}/batch={batch_id}")
+        before.unionByName(moves.select(*ACCOUNT, F.col("signed").alias("balance"))) \
+            .groupBy(*ACCOUNT).agg(F.sum("balance").cast("decimal(38,2)").alias("balance")) \
+            .write.mode("overwrite").parquet(f"{balances}/v={batch_id}")
+
     dedupe_stream(spark, landing, entries, f"{checkpoint}/entries", max_files)
     if not _exists(spark, entries):
         return
     passed = parquet_stream(spark, entries, RAW_TRANSACTIONS).select("doc_id", "timestamp", "data", "exported_at")
-    moves = account_entries(X.ledger_entries(passed)).select(
-        "doc_id", "user_id", "customer_id", "exported_at", F.round("signed", 2).cast("decimal(38,2)").alias("signed"))
-
-    def rises(account: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches)).sort_values(["exported_at", "doc_id"])
-        before = state.get[0] if state.exists else Decimal(0)
-        after = rows["signed"].cumsum() + before
-        state.update((after.iloc[-1],))
-        alert = (after > limit) & (after.shift(fill_value=before) <= limit)
-        yield rows.assign(balance=after, alerted_at=rows["exported_at"])[alert][["doc_id", "user_id", "customer_id", "alerted_at", "balance"]]
-
-    alerts = moves.groupBy("user_id", "customer_id").applyInPandasWithState(
-        rises, ALERT, "balance DECIMAL(38,2)", "append", GroupStateTimeout.NoTimeout)
-    shaped = alerts.withColumn("balance", F.col("balance").try_cast("decimal(18,2)"))
-    run_available(shaped.writeStream.format("parquet").option("path", target), f"{checkpoint}/alerts")
+    run_available(passed.writeStream.foreachBatch(write), f"{checkpoint}/balances")
+    if _exists(spark, risen):
+        alerts = parquet_stream(spark, risen, ALERT).select("doc_id", *ACCOUNT, "alerted_at", "balance")
+        run_available(alerts.writeStream.format("parquet").option("path", target), f"{checkpoint}/delivery")
 
 
 # ---------------------------------------------------------------- watermarked daily volume

@@ -79,6 +79,16 @@ def test_alerts_once_per_rise_above_the_limit(spark):
     assert len(got) == len(want) > 5 and {r.doc_id: tuple(r)[1:] for r in got} == want
 
 
+def test_alerts_leave_the_balance_of_every_account(spark):
+    base = config.fresh_work_path(spark, "t_balances")
+    data = [(f"d{i:03}", "2021-01-01", json.dumps({"user_id": "a", "customer_id": f"c{i % 7}", "transaction_type": "credit", "amount": i}),
+             dt.datetime(2021, 1, 1 + i // 40)) for i in range(120)]
+    _land_in_slices(spark, spark.createDataFrame(data, S.RAW_TRANSACTIONS), f"{base}/in",
+                    lambda: S.credit_alerts(spark, f"{base}/in", f"{base}/entries", f"{base}/out", f"{base}/ck", limit=100))
+    got = {r.customer_id: int(r.balance) for r in T.read_latest(spark, f"{base}/ck/tables/balances").collect()}
+    assert got == {f"c{c}": sum(range(c, 120, 7)) for c in range(7)}
+
+
 def test_feature_refresh_equals_batch(spark, sf001):
     base = config.fresh_work_path(spark, "t_refresh")
     names = ("transactions", "users", "analytics")
