@@ -16,7 +16,6 @@ how a scheduled run or a restart after a stop consumes a backlog.
 
 from __future__ import annotations
 
-import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -202,7 +201,8 @@ def daily_volume(spark: SparkSession, landing: str, target: str, checkpoint: str
     tumbling one-day windows on exported_at. A row later than the watermark
     (two days behind the latest export time seen) is dropped. The versioned
     target is updated after every micro-batch, so it also holds the days that
-    are still open."""
+    are still open. There is one row per day and kind, however large the ledger,
+    so a few partitions hold the state."""
     rows = X.ledger_entries(parquet_stream(spark, landing, RAW_TRANSACTIONS, max_files))
     rows = rows.withColumn("kind", X.entry_kind()).withWatermark("exported_at", watermark)
     agg = rows.groupBy(F.window("exported_at", "1 day"), "kind").agg(
@@ -214,7 +214,12 @@ def daily_volume(spark: SparkSession, landing: str, target: str, checkpoint: str
     def upsert(batch: DataFrame, batch_id: int) -> None:
         T.upsert_version(spark, target, batch, ["day", "kind"], batch_id)
 
-    run_available(out.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), 8))
+    try:
+        run_available(out.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 # ---------------------------------------------------------------- incremental features

@@ -52,8 +52,10 @@ def upsert_version(spark: SparkSession, path: str, changes: DataFrame, key: Sequ
     """Write version ``batch_id``: the previous version with the rows of
     ``changes`` replacing those of the same key."""
     previous = read_version(spark, path, before=batch_id)
+    changes = changes.persist()  # the merge reads them twice
     merged = changes if previous is None else sinks.merge_by_key(previous, changes, key)
     merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+    changes.unpersist()
 
 
 def _match(df: DataFrame, keys_df: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -65,3 +66,16 @@ def test_in_order_replay_equals_batch(spark, sf001):
         assert g.rows == e.rows and (g.amount is None) == (e.amount is None)
         assert g.amount is None or abs(g.amount - e.amount) < 1e-6
         assert abs(g.users - e.users) <= 0.05 * e.users + 1
+
+
+def test_state_of_days_lies_in_few_partitions(spark):
+    base = config.fresh_work_path(spark, "t_daily_state")
+    _rows(spark, [("a", _day(1), "credit", 1, "u1")]).write.parquet(f"{base}/in")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 20)
+    try:
+        S.daily_volume(spark, f"{base}/in", f"{base}/out", f"{base}/ck")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert len([d for d in os.listdir(f"{base}/ck/state/0") if d.isdigit()]) <= 8
