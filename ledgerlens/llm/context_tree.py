@@ -135,12 +135,10 @@ def costs(top: Top, runs: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 def byte_runs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The run of every byte and of the end of every text, one text after another."""
-    starts = offsets[:-1] + DEPTH * np.arange(1, len(offsets))
     lengths = np.diff(offsets)
-    stream = np.full(len(data) + DEPTH * len(offsets), EDGE, dtype=np.uint8)
-    stream[np.repeat(DEPTH * np.arange(1, len(offsets)), lengths) + np.arange(len(data))] = data
-    context = np.zeros(len(stream) - DEPTH, dtype=np.int64)
-    for back in (*range(1, DEPTH + 1), 0):
-        context = (context << 8) | stream[DEPTH - back : len(stream) - back]
-    ends = np.repeat(starts - DEPTH - (offsets[:-1] + np.arange(len(lengths))), lengths + 1)
-    return context[ends + np.arange(len(ends))]
+    texts = np.arange(len(lengths))
+    stream = np.full(8 + len(data) + DEPTH * len(lengths), EDGE, dtype=np.uint8)
+    stream[np.repeat(8 + DEPTH * texts, lengths) + np.arange(len(data))] = data
+    before = np.ndarray(len(stream) - 8, "<u8", stream, strides=(1,))  # the eight bytes before each, the newest highest
+    runs = (before >> np.uint64(64 - 8 * DEPTH) << np.uint64(8)) | stream[8:]
+    return runs.view(np.int64)[np.repeat((DEPTH - 1) * texts, lengths + 1) + np.arange(len(data) + len(lengths))]

@@ -98,6 +98,24 @@ def test_rare_contexts_of_a_large_corpus_are_part_of_the_model(spark):
     assert len(rows) == 12 and all(r.bits_per_byte < 1 for r in rows)
 
 
+def test_tasks_pass_on_lists_of_counts_that_add_up():
+    texts = [prose(i, 300) for i in range(40)]
+    rows = pa.RecordBatch.from_arrays([pa.array([i % 3 > 0 for i in range(40)]), pa.array(texts)], ["trains", "text"])
+    tasks = [batch for a in range(0, 40, 10) for batch in L._count(iter([rows.slice(a, 10)]))]
+    lists = pa.Table.from_batches(tasks).sort_by("part").combine_chunks()
+    got = [row for batch in L._merge(iter(lists.to_batches(max_chunksize=3))) for row in zip(*(c.to_pylist() for c in batch.columns))]
+    n, learned, words = Counter(), Counter(), Counter()
+    for i, text in enumerate(texts):
+        runs = T.byte_runs(*W.text_bytes(pa.array([text.lower()]))).tolist()
+        n.update(runs)
+        if i % 3:
+            learned.update(runs)
+            words.update(words_of(text.lower()))
+    assert {key: (times, seen) for key, times, seen in got if key >= 0} == {key: (times, learned[key]) for key, times in n.items()}
+    assert sorted(times for key, times, _ in got if key < 0) == sorted(words.values())
+    assert len(got) == len(n) + len(words) and lists.num_rows < len(got)
+
+
 def test_baseline_counts_and_held_out_score(spark):
     texts = ODD_TEXTS + [prose(i, 150) for i in range(60)]
     trains = F.col("doc_id") % 4 != 1
