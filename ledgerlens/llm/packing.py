@@ -26,10 +26,34 @@ from pyspark.sql import functions as F
 
 from ledgerlens import config
 from ledgerlens.llm import words as W
-from ledgerlens.llm.tokens import word_encoder
+from ledgerlens.llm.tokens import WordEncoder, word_encoder
 
 GROUP_PIECES = 20_000
 END_OF_DOCUMENT = 0
+#: Text that a task encodes at a time, which bounds its memory.
+SLICE_BYTES = 1 << 20
+
+
+def cut_batch(batch: pa.RecordBatch, encoder: WordEncoder, max_tokens: int, row: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of a batch of ``(id, text)`` rows, as ``token_pieces`` describes them; they are numbered from ``row``."""
+    for part in W.text_slices(batch, max_bytes=SLICE_BYTES):
+        ids, first = encoder.encode(part["text"])
+        ends = first[1:] + np.arange(1, len(first))  # with one end id after each document
+        with_ends = np.insert(ids, first[1:], END_OF_DOCUMENT)
+        sizes = np.diff(ends, prepend=0)
+        pieces = -(-sizes // max_tokens)
+        doc = np.repeat(np.arange(len(sizes)), pieces)
+        piece = W.ranges(np.zeros(len(sizes), np.int64), pieces)
+        start = piece * max_tokens
+        length = np.minimum(sizes[doc] - start, max_tokens)
+        begin = (ends - sizes)[doc] + start
+        data = memoryview(with_ends.astype("<u4", copy=False).tobytes())
+        crc = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(begin.tolist(), (begin + length).tolist())]
+        yield pa.RecordBatch.from_arrays(
+            [part["id"].take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
+             pa.array(crc, pa.int64()), pa.array(row + np.arange(len(doc)))],
+            ["id", "piece", "start", "length", "ids_crc32", "row"])
+        row += len(doc)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, id_col: str = "doc_id",
@@ -44,24 +68,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, id_col:
         encoder = word_encoder(tokenizer_path)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for part in W.text_slices(batch):
-                ids, first = encoder.encode(part["text"])
-                ends = first[1:] + np.arange(1, len(first))  # with one end id after each document
-                with_ends = np.insert(ids, first[1:], END_OF_DOCUMENT)
-                sizes = np.diff(ends, prepend=0)
-                pieces = -(-sizes // max_tokens)
-                doc = np.repeat(np.arange(len(sizes)), pieces)
-                piece = W.ranges(np.zeros(len(sizes), np.int64), pieces)
-                start = piece * max_tokens
-                length = np.minimum(sizes[doc] - start, max_tokens)
-                begin = (ends - sizes)[doc] + start
-                data = memoryview(with_ends.astype("<u4", copy=False).tobytes())
-                crc = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(begin.tolist(), (begin + length).tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"].take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
-                     pa.array(crc, pa.int64()), pa.array(row + np.arange(len(doc)))],
-                    ["id", "piece", "start", "length", "ids_crc32", "row"])
-                row += len(doc)
+            for pieces in cut_batch(batch, encoder, max_tokens, row):
+                yield pieces
+                row += pieces.num_rows
 
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = chosen.schema["id"].dataType.simpleString()

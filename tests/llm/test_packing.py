@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import packing
@@ -50,3 +51,21 @@ def test_empty_table_and_repeated_rows(spark):
     assert packing.pack_documents(documents(spark, []), path).count() == 0
     rows = packing.pack_documents(documents(spark, ["a b"] * 3, ids=[1, 1, None]), path).collect()
     assert sorted(r.offset for r in rows) == [0, 3, 6]
+
+
+def test_texts_are_encoded_a_megabyte_at_a_time():
+    class OneIdPerByte:
+        most = 0
+
+        def encode(self, texts):
+            data = [t.encode() for t in texts.to_pylist()]
+            self.most = max(self.most, sum(map(len, data)))
+            return np.frombuffer(b"".join(data), np.uint8).astype(np.uint32), np.cumsum([0, *map(len, data)])
+
+    encoder = OneIdPerByte()
+    batch = pa.record_batch({"id": list(range(300)), "text": ["x" * 10_000] * 300})
+    pieces = pa.Table.from_batches(packing.cut_batch(batch, encoder, 4096, 7))
+    assert encoder.most <= 1 << 20
+    assert pieces["id"].to_pylist() == [i for i in range(300) for _ in range(3)]
+    assert pieces["length"].to_pylist() == [4096, 4096, 1809] * 300
+    assert pieces["row"].to_pylist() == list(range(7, 907))
